@@ -129,3 +129,46 @@ def clamp(x, floor, cap) -> Column:
 def nan_to_null(c) -> Column:
     c = col_of(c)
     return F.when(~F.isnan(c), c)
+
+
+_SPLIT = 134217729.0  # 2**27 + 1, splits a double into two halves whose products are exact
+
+
+def round_exact(c, digits: int) -> Column:
+    """Round a double to ``digits`` decimals by its exact binary value, ties to even.
+
+    ``round()`` in Spark rounds the shortest decimal text of the value half-up, so
+    554.935 (stored as 554.934999...) becomes 554.94.  Here y = x·10^d is rounded
+    in floating point; only when y lands exactly on a half does the exact
+    product decide, and its rounding error is recovered with a two-product split.
+    The final division by 10^d is correctly rounded, giving the double nearest to
+    the decimal result.
+    """
+    x = col_of(c)
+    s = float(10 ** digits)
+    y = x * F.lit(s)
+    t = F.floor(y).cast("double")
+    frac = y - t
+    split = F.lit(_SPLIT) * x
+    hi = split - (split - x)
+    lo = x - hi
+    err = (hi * F.lit(s) - y) + lo * F.lit(s)
+    odd = (t.cast("bigint") % 2) != 0
+    up = (F.when(frac > 0.5, 1.0).when(frac < 0.5, 0.0)
+          .when(err > 0, 1.0).when(err < 0, 0.0).when(odd, 1.0).otherwise(0.0))
+    return F.when(~is_finite(x) | (F.abs(y) >= F.lit(2.0 ** 52)), x).otherwise((t + up) / F.lit(s))
+
+
+def round_exact_sql(expr: str, digits: int) -> str:
+    """The same rounding as ``round_exact`` written as a DuckDB SQL expression over ``expr``."""
+    s = f"{float(10 ** digits)!r}e0"
+    x = f"({expr})"
+    y = f"({x} * {s})"
+    t = f"floor({y})"
+    split = f"({_SPLIT!r}e0 * {x})"
+    hi = f"({split} - ({split} - {x}))"
+    err = f"(({hi} * {s} - {y}) + ({x} - {hi}) * {s})"
+    up = (f"CASE WHEN {y} - {t} > 0.5 THEN 1 WHEN {y} - {t} < 0.5 THEN 0 WHEN {err} > 0 THEN 1 "
+          f"WHEN {err} < 0 THEN 0 WHEN CAST({t} AS BIGINT) % 2 <> 0 THEN 1 ELSE 0 END")
+    return (f"(CASE WHEN {x} IS NULL OR NOT isfinite({x}) OR abs({y}) >= 4503599627370496.0e0 THEN {x} "
+            f"ELSE ({t} + {up}) / {s} END)")
