@@ -22,8 +22,9 @@ SHARE_PALETTE = ["#001A0C", "#004723", "#007539", "#00A34F", "#00D165", "#00FF7B
 _WS = r"[\s\x{1c}-\x{1f}]"
 _STRIP_RE = rf"(?U)^{_WS}+|{_WS}+$"
 
-# A plain decimal number: optional sign, digits with an optional fraction, optional exponent.
-_NUMBER_RE = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+# A plain decimal number (optional sign, digits with an optional fraction, optional exponent),
+# or the special values nan / inf / infinity in any case, which parse as non-finite numbers.
+_NUMBER_RE = r"^[+-]?(([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?|(?i:nan|inf|infinity))$"
 
 
 def col_of(c) -> Column:
