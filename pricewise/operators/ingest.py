@@ -43,31 +43,46 @@ def stored_keys(entries: DataFrame, commodities: DataFrame, markets: DataFrame)
 def parse_gov(feed: DataFrame, as_of: dt.datetime | None = None) -> DataFrame:
     """Typed rows of the government report with a reject reason (null when usable)."""
     price = S.parse_number("Modal_x0020_Price")
-    ts = F.coalesce(S.parse_day("Arrival_Date", "dd/MM/yyyy"), _as_of(as_of))
+    day = S.parse_day("Arrival_Date", "dd/MM/yyyy")
     rows = feed.select(F.col("Commodity").alias("item_name"), F.col("Market").alias("market"),
                        F.col("District").alias("district"), F.col("State").alias("state"),
-                       price.alias("price"), ts.alias("timestamp"), F.col("Modal_x0020_Price").alias("raw_price"))
+                       price.alias("price"), F.coalesce(day, _as_of(as_of)).alias("timestamp"),
+                       day.isNotNull().alias("dated"), F.col("Modal_x0020_Price").alias("raw_price"))
     reason = (F.when(F.col("raw_price").isNull(), "price missing")
               .when(F.col("price").isNull(), "price not a number")
               .when(~S.is_finite("price"), "price not finite"))
     return rows.withColumn("reject_reason", reason)
 
 
+UNDATED_KEY = ["item_name", "market", "district", "state", "price"]
+
+
 def ingest_gov(feed: DataFrame, commodities: DataFrame, markets: DataFrame, accounts: DataFrame,
-               entries: DataFrame, as_of: dt.datetime | None = None):
-    """Government report -> (new entry rows, new commodities, new markets, rejects).
+               entries: DataFrame, as_of: dt.datetime | None = None, undated_seen: DataFrame | None = None):
+    """Government report -> (new entry rows, new commodities, new markets, rejects, item map, market map).
 
     Entry rows carry the catalogue key, the bot's user id and the feed defaults;
     duplicates within the feed and rows the bot already stored are dropped.
+    With ``undated_seen`` (the keys of earlier rows without a usable date), rows
+    without a usable date are compared on their other key columns only, so a
+    re-run with a later ``as_of`` does not load them twice.
     """
     parsed = parse_gov(feed, as_of)
     rejects = parsed.filter(F.col("reject_reason").isNotNull()).select(
         "item_name", "market", "district", "state", "raw_price", "timestamp", "reject_reason")
-    ok = parsed.filter(F.col("reject_reason").isNull()).select(*ENTRY_KEY).dropDuplicates(ENTRY_KEY)
+    ok = parsed.filter(F.col("reject_reason").isNull())
     bot = accounts.filter(F.col("role") == "bot").agg(F.min("id").alias("bot_id"))
     bot_id = bot.select("bot_id").scalar()
     bot_entries = entries.filter(F.col("user_id") == bot_id)
-    fresh = _null_safe_anti(ok, stored_keys(bot_entries, commodities, markets), ENTRY_KEY)
+    if undated_seen is None:
+        ok = ok.select(*ENTRY_KEY).dropDuplicates(ENTRY_KEY)
+        fresh = _null_safe_anti(ok, stored_keys(bot_entries, commodities, markets), ENTRY_KEY)
+    else:
+        dated = ok.filter(F.col("dated")).select(*ENTRY_KEY).dropDuplicates(ENTRY_KEY)
+        dated = _null_safe_anti(dated, stored_keys(bot_entries, commodities, markets), ENTRY_KEY)
+        undated = ok.filter(~F.col("dated")).select(*ENTRY_KEY).dropDuplicates(UNDATED_KEY)
+        undated = _null_safe_anti(undated, undated_seen.select(*UNDATED_KEY), UNDATED_KEY)
+        fresh = dated.unionByName(undated)
     out = fresh.select(*ENTRY_KEY, bot_id.alias("user_id"), F.lit("user").alias("role"),
                        F.lit("APPROVED").alias("status"), F.lit(100).alias("votes"),
                        F.lit(0).alias("distance_miles"))

@@ -19,13 +19,14 @@ from __future__ import annotations
 
 import os
 import re
+import time
 
 from pyspark.sql import DataFrame, SparkSession
 
 from pricewise.sources.tables import SCHEMAS, read_table
 
 _GEN = re.compile(r"^g=(\d+)$")
-_SEG = re.compile(r"^s=(\d+)$")
+_SEG = re.compile(r"^s=(\d+)(?:-(\d+))?$")
 
 
 class TableStore:
@@ -60,18 +61,28 @@ class TableStore:
                 return g
         return None
 
-    def _segments(self, name: str, gen: int) -> list[str]:
+    def _segments(self, name: str, gen: int) -> list[tuple[int, str]]:
+        """Committed segments of a generation as (number, path); of several attempts at one
+        segment number the latest committed one counts."""
         base = os.path.join(self.root, name, f"g={gen}")
-        segs = sorted(int(m.group(1)) for c in self._children(base) if (m := _SEG.match(c)))
-        return [os.path.join(base, f"s={s}") for s in segs if self._committed(os.path.join(base, f"s={s}"))]
-
-    def read(self, name: str) -> DataFrame:
+        best: dict[int, tuple[int, str]] = {}
+        for c in self._children(base):
+            m = _SEG.match(c)
+            if not m or not self._committed(os.path.join(base, c)):
+                continue
+            seg, attempt = int(m.group(1)), int(m.group(2) or 0)
+            if seg not in best or attempt > best[seg][0]:
+                best[seg] = (attempt, os.path.join(base, c))
+        return [(seg, best[seg][1]) for seg in sorted(best)]
+
+    def read(self, name: str, before_segment: int | None = None) -> DataFrame:
+        """Current state of ``name``; with ``before_segment``, only the segments numbered below it."""
         gen = self.generation(name)
         if gen is None:
             if self.seed_dir is None:
                 raise FileNotFoundError(f"table {name} has no version and no seed")
             return read_table(self.spark, self.seed_dir, name)
-        paths = self._segments(name, gen)
+        paths = [p for seg, p in self._segments(name, gen) if before_segment is None or seg < before_segment]
         reader = self.spark.read
         if name in SCHEMAS:
             reader = reader.schema(SCHEMAS[name])
@@ -85,13 +96,34 @@ class TableStore:
         df.write.mode("errorifexists").parquet(os.path.join(self.root, name, f"g={gen}", "s=0"))
         return gen
 
-    def append(self, name: str, df: DataFrame) -> None:
-        """Add ``df`` as a new segment of the current generation (the first write creates it)."""
+    def ensure(self, name: str, empty_schema: str | None = None) -> int:
+        """Make sure ``name`` has a generation (copying the seed table, or empty); returns it."""
         gen = self.generation(name)
-        if gen is None:
-            seed = self.read(name) if self.seed_dir is not None else None
-            self.replace(name, seed.unionByName(df) if seed is not None else df)
-            return
-        base = os.path.join(self.root, name, f"g={gen}")
-        seg = max((int(m.group(1)) for c in self._children(base) if (m := _SEG.match(c))), default=0) + 1
-        df.write.mode("errorifexists").parquet(os.path.join(base, f"s={seg}"))
+        if gen is not None:
+            return gen
+        if self.seed_dir is not None and os.path.basename(name) in SCHEMAS:
+            return self.replace(name, read_table(self.spark, self.seed_dir, name))
+        schema = empty_schema or SCHEMAS[name]
+        return self.replace(name, self.spark.createDataFrame([], schema))
+
+    def append(self, name: str, df: DataFrame, segment: int | None = None) -> None:
+        """Add ``df`` as a segment of the current generation.
+
+        Without ``segment`` a new segment number is taken.  With ``segment`` (e.g.
+        a streaming batch id + 1) the rows are written as a new attempt of that
+        segment, and only the latest committed attempt is read, so replaying the
+        same batch after a failure leaves one copy of its rows.  Nothing is deleted.
+        """
+        if self.generation(name) is None:
+            if segment is None:
+                seed = self.read(name) if self.seed_dir is not None and name in SCHEMAS else None
+                self.replace(name, seed.unionByName(df) if seed is not None else df)
+                return
+            self.ensure(name, df.schema)
+        base = os.path.join(self.root, name, f"g={self.generation(name)}")
+        if segment is None:
+            segment = max((int(m.group(1)) for c in self._children(base) if (m := _SEG.match(c))), default=0) + 1
+            df.write.mode("errorifexists").parquet(os.path.join(base, f"s={segment}"))
+        else:
+            attempt = time.time_ns()
+            df.write.mode("errorifexists").parquet(os.path.join(base, f"s={segment}-{attempt}"))
