@@ -15,9 +15,8 @@ def data_root() -> str:
 
 @pytest.fixture(scope="session")
 def spark():
-    session = build_session(master="local[4]", shuffle_partitions=4)
-    if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="pricewise-test-ckpt-"))
+    session = build_session(master="local[4]", shuffle_partitions=4,
+                            extra={"spark.checkpoint.dir": tempfile.mkdtemp(prefix="pricewise-test-ckpt-")})
     yield session
     session.stop()
 
