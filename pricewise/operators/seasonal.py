@@ -30,6 +30,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from pricewise.session import ship_package
+
 PRIOR_GRID = [(0.01, 1.0), (0.01, 10.0), (0.1, 1.0), (0.1, 10.0)]
 
 
@@ -97,19 +99,27 @@ class _Design:
         return np.column_stack(cols), np.array(pen)
 
 
+def _dot(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Matrix products without BLAS threads: these fits are small and run many at a time, one per
+    worker, where multi-threaded BLAS only adds contention."""
+    return np.einsum("ij,j->i", a, b, optimize=False) if b.ndim == 1 else np.einsum(
+        "ij,jk->ik", a, b, optimize=False)
+
+
 def _solve(x: np.ndarray, y: np.ndarray, w: np.ndarray, pen: np.ndarray, within: float = 0.0
            ) -> tuple[np.ndarray, float]:
     """Weighted ridge fit; ``within`` is the sum of squares of the raw rows about their day means."""
-    sw = np.sqrt(w)
-    xw, yw = x * sw[:, None], y * sw
-    beta = np.linalg.lstsq(xw, yw, rcond=None)[0]
-    resid = y - x @ beta
+    xw = x * w[:, None]
+    gram = np.einsum("ij,ik->jk", xw, x, optimize=False)
+    rhs = np.einsum("ij,i->j", xw, y, optimize=False)
+    ridge = 1e-9 * (np.trace(gram) / len(gram) + 1.0)
+    beta = np.linalg.solve(gram + np.eye(len(gram)) * ridge, rhs)
+    resid = y - _dot(x, beta)
     dof = max(w.sum() - 2.0, 1.0)
     s2 = max(float(((w * resid ** 2).sum() + within) / dof), 1e-12)
     # MAP step: priors as ridge penalties scaled by the noise level of the first fit
-    a = xw.T @ xw + np.diag(pen * s2 + 1e-9)
-    beta = np.linalg.solve(a, xw.T @ yw)
-    resid = y - x @ beta
+    beta = np.linalg.solve(gram + np.diag(pen * s2 + ridge), rhs)
+    resid = y - _dot(x, beta)
     s2 = max(float(((w * resid ** 2).sum() + within) / dof), 0.0)
     return beta, math.sqrt(s2)
 
@@ -138,7 +148,7 @@ def fit_predict(t: np.ndarray, y: np.ndarray, w: np.ndarray, t_future: np.ndarra
     x, pen = design.matrix(t)
     beta, sigma = _solve(x, target / scale, w, pen, within / scale ** 2 if cfg.growth != "logistic" else 0.0)
     xf, _ = design.matrix(t_future)
-    mean = xf @ beta
+    mean = _dot(xf, beta)
     n_eff = max(float(w.sum()), 1.0)
     horizon = np.maximum(t_future - t.max(), 0.0)
     spread = sigma * np.sqrt(1.0 + horizon / n_eff)
@@ -200,6 +210,7 @@ def forecast_series(points: DataFrame, keys: list[str], cfg: ModelConfig, horizo
     Output: keys, step, target_date, yhat, yhat_lower, yhat_upper (price scale,
     unrounded), n_points, changepoint_prior, seasonality_prior, error.
     """
+    ship_package(points.sparkSession)
     data = points
     if bounds is not None:
         data = data.join(bounds.select(*keys, "floor", "cap"), keys, "left")

@@ -26,6 +26,9 @@ BASE_CONF = {
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
+    # grouped pandas functions fit many small models at once, one per worker
+    "spark.executorEnv.OPENBLAS_NUM_THREADS": "1",
+    "spark.executorEnv.OMP_NUM_THREADS": "1",
 }
 
 
@@ -77,3 +80,32 @@ def cut_lineage(df):
     """
     checkpoint_root(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable by Python workers (for grouped pandas functions).
+
+    On a cluster the package is normally installed on the executors or passed
+    with ``--py-files``; when workers cannot see it, this zips the package once
+    per application and adds it with ``addPyFile``, which Spark distributes to
+    every executor.
+    """
+    import zipfile
+
+    sc = spark.sparkContext
+    if getattr(sc, "_pricewise_shipped", False):
+        return
+    pkg_dir = os.path.dirname(os.path.abspath(__file__))
+    root = checkpoint_root(spark)
+    local = root[len("file:"):] if root.startswith("file:") else root
+    folder = local if "://" not in local else tempfile.mkdtemp(prefix="pricewise-pylib-")
+    os.makedirs(folder, exist_ok=True)
+    target = os.path.join(folder, f"pricewise-{uuid.uuid4().hex[:8]}.zip")
+    with zipfile.ZipFile(target, "w", zipfile.ZIP_DEFLATED) as zf:
+        for base, _, files in os.walk(pkg_dir):
+            for f in files:
+                if f.endswith(".py"):
+                    full = os.path.join(base, f)
+                    zf.write(full, os.path.join("pricewise", os.path.relpath(full, pkg_dir)))
+    sc.addPyFile(target)
+    sc._pricewise_shipped = True
