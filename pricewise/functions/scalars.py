@@ -39,11 +39,8 @@ def strip_ws(c) -> Column:
 def canonical_item(c) -> Column:
     """Catalogue name of raw item text: stripped, staple words mapped to '<Word> (General)'."""
     stripped = strip_ws(c)
-    lowered = F.lower(stripped)
-    mapped = F.lit(None).cast("string")
-    for word in STAPLE_WORDS:
-        mapped = F.when(lowered == word.lower(), F.lit(f"{word} (General)")).otherwise(mapped)
-    return F.coalesce(mapped, stripped)
+    lookup = F.create_map(*[x for w in STAPLE_WORDS for x in (F.lit(w.lower()), F.lit(f"{w} (General)"))])
+    return F.coalesce(F.try_element_at(lookup, F.lower(stripped)), stripped)
 
 
 def is_blank(c) -> Column:
