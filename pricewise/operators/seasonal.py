@@ -83,10 +83,11 @@ class _Design:
             self.cps = np.array([])
 
     def matrix(self, t: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Design matrix and a column kind per column: 0 free, 1 changepoint, 2 seasonality."""
         cfg = self.cfg
         s = (t - self.t0) / self.span
         cols = [np.ones_like(s), s] + [np.maximum(s - c, 0.0) for c in self.cps]
-        pen = [0.0, 0.0] + [1.0 / (2.0 * cfg.changepoint_prior ** 2)] * len(self.cps)
+        kind = [0, 0] + [1] * len(self.cps)
         seas = []
         if cfg.yearly:
             seas += _fourier(t, 365.25, 10)
@@ -95,8 +96,8 @@ class _Design:
         if cfg.daily:
             seas += _fourier(t, 1.0, 4)
         cols += seas
-        pen += [1.0 / cfg.seasonality_prior ** 2] * len(seas)
-        return np.column_stack(cols), np.array(pen)
+        kind += [2] * len(seas)
+        return np.column_stack(cols), np.array(kind)
 
 
 def _dot(a: np.ndarray, b: np.ndarray) -> np.ndarray:
@@ -106,60 +107,73 @@ def _dot(a: np.ndarray, b: np.ndarray) -> np.ndarray:
         "ij,jk->ik", a, b, optimize=False)
 
 
-def _solve(x: np.ndarray, y: np.ndarray, w: np.ndarray, pen: np.ndarray, within: float = 0.0
-           ) -> tuple[np.ndarray, float]:
-    """Weighted ridge fit; ``within`` is the sum of squares of the raw rows about their day means."""
-    xw = x * w[:, None]
-    gram = np.einsum("ij,ik->jk", xw, x, optimize=False)
-    rhs = np.einsum("ij,i->j", xw, y, optimize=False)
-    ridge = 1e-9 * (np.trace(gram) / len(gram) + 1.0)
-    beta = np.linalg.solve(gram + np.eye(len(gram)) * ridge, rhs)
-    resid = y - _dot(x, beta)
-    dof = max(w.sum() - 2.0, 1.0)
-    s2 = max(float(((w * resid ** 2).sum() + within) / dof), 1e-12)
-    # MAP step: priors as ridge penalties scaled by the noise level of the first fit
-    beta = np.linalg.solve(gram + np.diag(pen * s2 + ridge), rhs)
-    resid = y - _dot(x, beta)
-    s2 = max(float(((w * resid ** 2).sum() + within) / dof), 0.0)
-    return beta, math.sqrt(s2)
-
-
-def fit_predict(t: np.ndarray, y: np.ndarray, w: np.ndarray, t_future: np.ndarray, cfg: ModelConfig,
-                floor: float | None = None, cap: float | None = None, within: float = 0.0
-                ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Fit on (t days, y, weight) and return (yhat, lower, upper) at ``t_future``.
+class _Fit:
+    """Everything of a fit that does not depend on the priors, so that a grid of priors is cheap.
 
     Points may be day aggregates: y the day mean, w the number of raw rows and
     ``within`` the raw rows' total sum of squares about their day means (linear
     growth; for saturating growth the day means are fitted as they are).
     """
-    if len(t) < 2:
-        raise ValueError("need at least two points")
-    if cfg.growth == "logistic":
-        if floor is None or cap is None or not cap > floor:
-            raise ValueError("logistic growth needs cap > floor")
-        eps = 1e-3
-        target = np.log(np.clip((y - floor) / (cap - floor), eps, 1 - eps) /
-                        (1 - np.clip((y - floor) / (cap - floor), eps, 1 - eps)))
-    else:
-        target = y
-    scale = float((w * np.abs(target)).sum() / w.sum()) or 1.0
-    design = _Design(t, w, cfg)
-    x, pen = design.matrix(t)
-    beta, sigma = _solve(x, target / scale, w, pen, within / scale ** 2 if cfg.growth != "logistic" else 0.0)
-    xf, _ = design.matrix(t_future)
-    mean = _dot(xf, beta)
-    n_eff = max(float(w.sum()), 1.0)
-    horizon = np.maximum(t_future - t.max(), 0.0)
-    spread = sigma * np.sqrt(1.0 + horizon / n_eff)
-    z = NormalDist().inv_cdf(0.5 + cfg.interval_width / 2.0)
-    lo, hi = (mean - z * spread) * scale, (mean + z * spread) * scale
-    mean = mean * scale
-    if cfg.growth == "logistic":
-        def back(v):
-            return floor + (cap - floor) / (1.0 + np.exp(-np.clip(v, -500.0, 500.0)))
-        return back(mean), back(lo), back(hi)
-    return mean, lo, hi
+
+    def __init__(self, t, y, w, t_future, cfg: ModelConfig, floor=None, cap=None, within: float = 0.0):
+        if len(t) < 2:
+            raise ValueError("need at least two points")
+        self.cfg, self.floor, self.cap = cfg, floor, cap
+        if cfg.growth == "logistic":
+            if floor is None or cap is None or not cap > floor:
+                raise ValueError("logistic growth needs cap > floor")
+            p = np.clip((y - floor) / (cap - floor), 1e-3, 1 - 1e-3)
+            target = np.log(p / (1 - p))
+            within = 0.0
+        else:
+            target = y
+        self.scale = float((w * np.abs(target)).sum() / w.sum()) or 1.0
+        yv = target / self.scale
+        design = _Design(t, w, cfg)
+        x, self.kind = design.matrix(t)
+        self.xf, _ = design.matrix(t_future)
+        xw = x * w[:, None]
+        self.gram = np.einsum("ij,ik->jk", xw, x, optimize=False)
+        self.rhs = np.einsum("ij,i->j", xw, yv, optimize=False)
+        self.x, self.yv, self.w = x, yv, w
+        self.within = within / self.scale ** 2
+        self.ridge = 1e-9 * (np.trace(self.gram) / len(self.gram) + 1.0)
+        self.dof = max(w.sum() - 2.0, 1.0)
+        beta = np.linalg.solve(self.gram + np.eye(len(self.gram)) * self.ridge, self.rhs)
+        self.s2 = max(self._sse(beta) / self.dof, 1e-12)
+        self.n_eff = max(float(w.sum()), 1.0)
+        self.horizon = np.maximum(t_future - t.max(), 0.0)
+
+    def _sse(self, beta) -> float:
+        resid = self.yv - _dot(self.x, beta)
+        return float((self.w * resid ** 2).sum() + self.within)
+
+    def predict(self, changepoint_prior: float, seasonality_prior: float, interval_width: float):
+        # MAP step: priors as ridge penalties scaled by the noise level of the unpenalised fit
+        pen = np.where(self.kind == 1, 1.0 / (2.0 * changepoint_prior ** 2),
+                       np.where(self.kind == 2, 1.0 / seasonality_prior ** 2, 0.0))
+        beta = np.linalg.solve(self.gram + np.diag(pen * self.s2 + self.ridge), self.rhs)
+        sigma = math.sqrt(max(self._sse(beta) / self.dof, 0.0))
+        mean = _dot(self.xf, beta)
+        spread = sigma * np.sqrt(1.0 + self.horizon / self.n_eff)
+        z = NormalDist().inv_cdf(0.5 + interval_width / 2.0)
+        lo, hi = (mean - z * spread) * self.scale, (mean + z * spread) * self.scale
+        mean = mean * self.scale
+        if self.cfg.growth == "logistic":
+            floor, cap = self.floor, self.cap
+
+            def back(v):
+                return floor + (cap - floor) / (1.0 + np.exp(-np.clip(v, -500.0, 500.0)))
+            return back(mean), back(lo), back(hi)
+        return mean, lo, hi
+
+
+def fit_predict(t: np.ndarray, y: np.ndarray, w: np.ndarray, t_future: np.ndarray, cfg: ModelConfig,
+                floor: float | None = None, cap: float | None = None, within: float = 0.0
+                ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Fit on (t days, y, weight) and return (yhat, lower, upper) at ``t_future``."""
+    fit = _Fit(t, y, w, t_future, cfg, floor, cap, within)
+    return fit.predict(cfg.changepoint_prior, cfg.seasonality_prior, cfg.interval_width)
 
 
 def tuned_config(t, y, w, cfg: ModelConfig, floor=None, cap=None, log_scale=False) -> tuple[ModelConfig, float]:
@@ -170,19 +184,22 @@ def tuned_config(t, y, w, cfg: ModelConfig, floor=None, cap=None, log_scale=Fals
     order = np.argsort(t, kind="stable")
     t, y, w = t[order], y[order], w[order]
     tr, te = slice(0, len(t) - k), slice(len(t) - k, len(t))
+    try:
+        fit = _Fit(t[tr], y[tr], w[tr], t[te], cfg, floor, cap)
+    except (ValueError, np.linalg.LinAlgError):
+        return cfg, float("nan")
     best, best_rmse = cfg, float("inf")
+    actual = np.expm1(y[te]) if log_scale and cfg.tune_on_original_scale else y[te]
     for cp, sp in PRIOR_GRID:
-        c = replace(cfg, changepoint_prior=cp, seasonality_prior=sp)
         try:
-            pred, _, _ = fit_predict(t[tr], y[tr], w[tr], t[te], c, floor, cap)
-        except (ValueError, np.linalg.LinAlgError):
+            pred, _, _ = fit.predict(cp, sp, cfg.interval_width)
+        except np.linalg.LinAlgError:
             continue
-        actual = y[te]
         if log_scale and cfg.tune_on_original_scale:
-            pred, actual = np.expm1(pred), np.expm1(actual)
+            pred = np.expm1(pred)
         rmse = float(np.sqrt(np.mean((actual - pred) ** 2)))
         if rmse < best_rmse:
-            best, best_rmse = c, rmse
+            best, best_rmse = replace(cfg, changepoint_prior=cp, seasonality_prior=sp), rmse
     return best, best_rmse
 
 
@@ -200,25 +217,37 @@ def forecast_series(points: DataFrame, keys: list[str], cfg: ModelConfig, horizo
                     future_from: str = "day", targets: DataFrame | None = None) -> DataFrame:
     """Fit every series of day points and forecast it.
 
-    ``points``: keys, t (days since epoch), y, w, _last_ts.  ``bounds`` (keys,
-    floor, cap) is required for logistic growth; with ``log_scale`` the bounds
-    are given on the price scale and the fit runs on log1p.  Forecast instants
-    are the ``horizon`` days after the last day (``future_from='day'``, midnight)
-    or after the last timestamp, time kept (``'timestamp'``), or the rows of
-    ``targets`` (keys, step, target_ts) when given.
+    ``points``: keys, t (days since epoch), y, w, [ss], _last_ts.  ``bounds``
+    (keys, floor, cap) is required for saturating growth; with ``log_scale`` the
+    bounds are given on the price scale and the fit runs on log1p.  Forecast
+    instants are the ``horizon`` days after the last day (``future_from='day'``,
+    midnight) or after the last timestamp, time kept (``'timestamp'``), or the
+    rows of ``targets`` (keys, step, target_ts) when given; target rows travel in
+    the same grouped input as the training points, marked by a step number.
 
     Output: keys, step, target_date, yhat, yhat_lower, yhat_upper (price scale,
     unrounded), n_points, changepoint_prior, seasonality_prior, error.
     """
     ship_package(points.sparkSession)
-    data = points
+    spark = points.sparkSession
+    pts = points.select(
+        *keys, F.col("t").cast("double").alias("t"), F.col("y").cast("double").alias("y"),
+        F.col("w").cast("double").alias("w"),
+        (F.col("ss") if "ss" in points.columns else F.lit(0.0)).cast("double").alias("ss"),
+        (F.unix_micros(F.col("_last_ts").cast("timestamp")).cast("double") / 1e6).alias("_last_sec"),
+        F.lit(None).cast("int").alias("_step"), F.lit(None).cast("double").alias("_target_sec"))
+    if targets is not None:
+        tg = targets.select(
+            *keys, F.lit(None).cast("double").alias("t"), F.lit(None).cast("double").alias("y"),
+            F.lit(None).cast("double").alias("w"), F.lit(None).cast("double").alias("ss"),
+            F.lit(None).cast("double").alias("_last_sec"), F.col("step").cast("int").alias("_step"),
+            (F.unix_micros(F.col("target_ts").cast("timestamp")).cast("double") / 1e6).alias("_target_sec"))
+        # only series that have training points are fitted
+        pts = pts.unionByName(tg.join(points.select(*keys).distinct(), keys, "left_semi"))
     if bounds is not None:
-        data = data.join(bounds.select(*keys, "floor", "cap"), keys, "left")
+        data = pts.join(bounds.select(*keys, "floor", "cap"), keys, "left")
     else:
-        data = data.withColumn("floor", F.lit(None).cast("double")).withColumn("cap", F.lit(None).cast("double"))
-    data = data.withColumn("_last_sec", F.unix_micros(F.col("_last_ts").cast("timestamp")).cast("double") / 1e6)
-    if "ss" not in data.columns:
-        data = data.withColumn("ss", F.lit(0.0))
+        data = pts.withColumn("floor", F.lit(None).cast("double")).withColumn("cap", F.lit(None).cast("double"))
     key_fields = [f for f in data.schema.fields if f.name in keys]
     out_schema = T.StructType(key_fields + [
         T.StructField("step", T.IntegerType()), T.StructField("target_sec", T.DoubleType()),
@@ -226,25 +255,32 @@ def forecast_series(points: DataFrame, keys: list[str], cfg: ModelConfig, horizo
         T.StructField("yhat_upper", T.DoubleType()), T.StructField("n_points", T.LongType()),
         T.StructField("changepoint_prior", T.DoubleType()), T.StructField("seasonality_prior", T.DoubleType()),
         T.StructField("error", T.StringType())])
-
-    def fit_one(pdf: pd.DataFrame, tgt: pd.DataFrame | None) -> pd.DataFrame:
-        pdf = pdf.sort_values("t", kind="stable")
-        key_vals = {k: pdf[k].iloc[0] for k in keys}
-        t, y, w = pdf["t"].to_numpy(float), pdf["y"].to_numpy(float), pdf["w"].to_numpy(float)
+    names = [f.name for f in out_schema.fields]
+    use_targets = targets is not None
+
+    def fit_one(pdf: pd.DataFrame) -> pd.DataFrame:
+        step_col = pdf["_step"].to_numpy()
+        is_target = ~pd.isna(step_col)
+        train = pdf[~is_target]
+        if use_targets:
+            tgt = pdf[is_target]
+            if train.empty or tgt.empty:
+                return pd.DataFrame(columns=names)
+            order = np.argsort(tgt["_step"].to_numpy(float), kind="stable")
+            steps = tgt["_step"].to_numpy(np.int32)[order]
+            target_sec = tgt["_target_sec"].to_numpy(float)[order]
+        t = train["t"].to_numpy(float)
+        order = np.argsort(t, kind="stable")
+        t, y, w = t[order], train["y"].to_numpy(float)[order], train["w"].to_numpy(float)[order]
         floor, cap = pdf["floor"].iloc[0], pdf["cap"].iloc[0]
         floor = None if pd.isna(floor) else float(floor)
         cap = None if pd.isna(cap) else float(cap)
         if log_scale and floor is not None and cap is not None:
             floor, cap = math.log1p(floor), math.log1p(cap)
-        if tgt is not None:
-            tgt = tgt.sort_values("step")
-            steps = tgt["step"].to_numpy(np.int32)
-            target_sec = tgt["target_sec"].to_numpy(float)
-        else:
+        if not use_targets:
             steps = np.arange(1, horizon + 1, dtype=np.int32)
             if future_from == "timestamp":
-                base = float(pdf["_last_sec"].max())
-                target_sec = base + 86400.0 * steps
+                target_sec = float(np.nanmax(train["_last_sec"].to_numpy(float))) + 86400.0 * steps
             else:
                 target_sec = (float(t.max()) + steps) * 86400.0
         t_future = np.floor(target_sec / 86400.0)
@@ -252,36 +288,43 @@ def forecast_series(points: DataFrame, keys: list[str], cfg: ModelConfig, horizo
         try:
             if cfg.tune:
                 c, _ = tuned_config(t, y, w, cfg, floor, cap, log_scale)
-            within = float(pdf["ss"].fillna(0.0).sum())
+            within = float(np.nansum(train["ss"].to_numpy(float)))
             yhat, lo, hi = fit_predict(t, y, w, t_future, c, floor, cap, within)
             if log_scale:
                 yhat, lo, hi = np.expm1(yhat), np.expm1(lo), np.expm1(hi)
         except (ValueError, np.linalg.LinAlgError, FloatingPointError) as exc:
             yhat = lo = hi = np.full(len(steps), np.nan)
             err = f"{type(exc).__name__}: {exc}"
-        rows = pd.DataFrame({
-            "step": steps, "target_sec": target_sec, "yhat": yhat, "yhat_lower": np.minimum(lo, hi),
-            "yhat_upper": np.maximum(lo, hi), "n_points": len(t), "changepoint_prior": c.changepoint_prior,
-            "seasonality_prior": c.seasonality_prior, "error": err})
-        for k, v in key_vals.items():
-            rows.insert(0, k, v)
-        return rows[[f.name for f in out_schema.fields]]
-
-    cols = [*keys, "t", "y", "w", "ss", "floor", "cap", "_last_sec"]
-    if targets is None:
-        out = data.select(*cols).groupBy(*keys).applyInPandas(lambda pdf: fit_one(pdf, None), out_schema)
-    else:
-        tg = targets.select(*keys, F.col("step").cast("int").alias("step"),
-                            (F.unix_micros(F.col("target_ts").cast("timestamp")).cast("double") / 1e6)
-                            .alias("target_sec"))
-
-        def both(left: pd.DataFrame, right: pd.DataFrame) -> pd.DataFrame:
-            if left.empty or right.empty:
-                return pd.DataFrame(columns=[f.name for f in out_schema.fields])
-            return fit_one(left, right)
-
-        left = data.select(*cols)
-        left, tg = left.toDF(*left.columns), tg.toDF(*tg.columns)
-        out = left.groupBy(*keys).cogroup(tg.groupBy(*keys)).applyInPandas(both, out_schema)
+        out = {k: [pdf[k].iloc[0]] * len(steps) for k in keys}
+        out.update({"step": steps, "target_sec": target_sec, "yhat": yhat, "yhat_lower": np.minimum(lo, hi),
+                    "yhat_upper": np.maximum(lo, hi), "n_points": len(t), "changepoint_prior": c.changepoint_prior,
+                    "seasonality_prior": c.seasonality_prior, "error": err})
+        return pd.DataFrame(out, columns=names)
+
+    def fit_partition(batches):
+        """Series arrive sorted by key; fit each complete series, carrying a series that is cut
+        by a batch boundary over to the next batch (a series is bounded by its number of days)."""
+        pending = None
+        for pdf in batches:
+            if pending is not None and len(pending):
+                pdf = pd.concat([pending, pdf], ignore_index=True)
+            if pdf.empty:
+                continue
+            kdf = pdf[keys].astype(object).where(pdf[keys].notna(), "\x00null")
+            gid = kdf.ne(kdf.shift()).any(axis=1).cumsum().to_numpy()
+            last = gid == gid[-1]
+            pending = pdf[last]
+            done = pdf[~last]
+            if len(done):
+                parts_out = [fit_one(g) for _, g in done.groupby(gid[~last], sort=False)]
+                yield pd.concat(parts_out, ignore_index=True)
+        if pending is not None and len(pending):
+            yield fit_one(pending)
+
+    # The fits are CPU-bound Python: spread the series over every core instead of letting
+    # adaptive execution coalesce the (small) training table into a few partitions, and fit
+    # all series of a partition in one Python call instead of one call per series.
+    parts = max(spark.sparkContext.defaultParallelism, 1) * 2
+    out = data.repartition(parts, *keys).sortWithinPartitions(*keys).mapInPandas(fit_partition, out_schema)
     return out.withColumn("target_date", F.timestamp_seconds("target_sec").cast("timestamp_ntz")).drop(
         "target_sec")

@@ -179,7 +179,7 @@ def _rowcount_fallback(rows: DataFrame, keys: DataFrame, warning: str) -> DataFr
 
 def forecast_tuned_logistic(spark: SparkSession, tables_dir: str, min_rows: int = 20) -> DataFrame:
     """Strict z-cleaned rows; saturating model tuned on a 7-point holdout from ``min_rows`` rows, else linear."""
-    rows = strict_rows(*_t(spark, tables_dir))
+    rows = cut_lineage(strict_rows(*_t(spark, tables_dir)))
     out = cut_lineage(_model_variant(rows, TUNED_LOGISTIC, min_rows, log_scale=False, saturating=True))
     model_rows = _variant_rows(out, saturating=True)
     done = model_rows.select(*SERIES).distinct()
@@ -213,7 +213,7 @@ def tune_forecast(spark: SparkSession, tables_dir: str, min_rows: int = 15) -> D
 def forecast_simple_linear(spark: SparkSession, tables_dir: str, model_min: int = 10,
                            fallback_min: int = 2) -> DataFrame:
     """Non-seasonal linear model from ``model_min`` rows, row-count linear fallback from ``fallback_min``."""
-    rows = linear_rows(*_t(spark, tables_dir))
+    rows = cut_lineage(linear_rows(*_t(spark, tables_dir)))
     out = _model_variant(rows, SIMPLE, model_min, log_scale=False, saturating=False)
     model_rows = _variant_rows(out, saturating=False)
     sizes = rows.groupBy(*SERIES).agg(F.count(F.lit(1)).alias("n"))
@@ -292,7 +292,7 @@ def forecast_lazy(spark: SparkSession, tables_dir: str, keys: DataFrame | None =
 def backtest_1step(spark: SparkSession, tables_dir: str, cfg: ModelConfig = ModelConfig(),
                    min_train: int = 10) -> DataFrame:
     """Hold out each series' last row; model from ``min_train`` training rows, else linear extrapolation."""
-    rows = linear_rows(*_t(spark, tables_dir))
+    rows = cut_lineage(linear_rows(*_t(spark, tables_dir)))
     linear = E.backtest_1step_linear(rows)
     last = L.last_rows(rows, 1)
     train = rows.join(last.select("id"), "id", "left_anti")
@@ -311,7 +311,7 @@ def backtest_1step(spark: SparkSession, tables_dir: str, cfg: ModelConfig = Mode
 def backtest_7step(spark: SparkSession, tables_dir: str, cfg: ModelConfig = TUNED_LOGISTIC,
                    model_min: int = 27) -> DataFrame:
     """Seven-step backtest of the tuned variant: model from ``model_min`` rows, linear fallback below."""
-    rows = strict_rows(*_t(spark, tables_dir))
+    rows = cut_lineage(strict_rows(*_t(spark, tables_dir)))
     pairs = E.backtest_7step_pairs(rows)
     test_ids = L.last_rows(rows, 7)
     train = rows.join(test_ids.select("id"), "id", "left_anti")
