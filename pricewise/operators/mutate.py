@@ -147,7 +147,10 @@ def update_entries(actions: DataFrame, entries: DataFrame, commodities: DataFram
     market_map, new_markets = resolve_markets(j.filter(F.col("_loc").isNotNull()).select("market", "district", "state"),
                                               markets)
     j = j.join(item_map.withColumnRenamed("item_id", "_new_item_id"), "item_name", "left")
-    j = j.join(market_map.withColumnRenamed("location_id", "_new_loc_id"), ["market", "district", "state"], "left")
+    mm = market_map.select(F.col("market").alias("_mm"), F.col("district").alias("_md"), F.col("state").alias("_ms"),
+                           F.col("location_id").alias("_new_loc_id"))
+    j = j.join(mm, (j.market == mm._mm) & j.district.eqNullSafe(mm._md) & j.state.eqNullSafe(mm._ms), "left") \
+        .drop("_mm", "_md", "_ms")
     final = j.select(
         "entry_id", "price", "item_name", "market", "district", "state",
         F.when(F.col("_item").isNotNull(), F.col("_new_item_id")).otherwise(F.col("item_id")).alias("_item_id"),

@@ -104,3 +104,51 @@ def test_store_writes_votes_and_submissions(spark, sf0001):
     assert approved > 0
     # forecasts of approved keys are gone
     assert store.read("forecasts").count() <= before.forecasts.count()
+
+
+def replay_updates(tables_dir):
+    """Apply edit actions one by one per entry in (ts, action_id) order."""
+    con = duck(tables_dir)
+    entries = {r[0]: list(r[1:]) for r in con.execute(
+        "SELECT e.id, e.price, c.name, m.name, m.district, m.state FROM price_entries e "
+        "LEFT JOIN commodities c ON e.item_id = c.id LEFT JOIN markets m ON e.location_id = m.id").fetchall()}
+    acts = con.execute("SELECT DISTINCT action_id, entry_id, price, item_name, location_name, ts FROM admin_actions "
+                       "WHERE action = 'update' ORDER BY ts, action_id").fetchall()
+    touched = {}
+    for _, eid, price, item, loc, _ in acts:
+        if eid not in entries:
+            continue
+        state = touched.setdefault(eid, list(entries[eid]))
+        if price is not None:
+            state[0] = price
+        if item is not None and item.strip():
+            state[1] = canonical(item)
+        if loc is not None and loc.strip():
+            state[2] = loc.strip()
+    return touched
+
+
+@pytest.mark.parametrize("which", ["sf001", "odd"])
+def test_update_entries_equals_replay(spark, request, which):
+    tables_dir = request.getfixturevalue(which)
+    got = {r.entry_id: [r.price, r.item_name, r.market, r.district, r.state]
+           for r in P.update_entries(spark, tables_dir).collect()}
+    want = replay_updates(tables_dir)
+    assert got.keys() == want.keys()
+    for k in want:
+        g, w = got[k], want[k]
+        assert (g[0] == w[0] or (g[0] != g[0] and w[0] != w[0])) and g[1:] == w[1:], (k, g, w)
+
+
+def test_update_entries_writes_new_markets_and_items(spark, sf0001):
+    store = TableStore(spark, tempfile.mkdtemp(prefix="pricewise-store-"), seed_dir=sf0001)
+    report = P.update_entries(spark, sf0001, store).collect()
+    entries = store.read("price_entries")
+    comm = {r.id: r.name for r in store.read("commodities").collect()}
+    mk = {r.id: (r.name, r.district, r.state) for r in store.read("markets").collect()}
+    stored = {r.id: r for r in entries.collect()}
+    for r in report:
+        e = stored[r.entry_id]
+        assert comm[e.item_id] == r.item_name
+        assert mk[e.location_id] == (r.market, r.district, r.state)
+    assert entries.count() == Tables(spark, sf0001).price_entries.count()
