@@ -16,13 +16,27 @@ from pricewise.sources.tables import SCHEMAS, read_table
 from pricewise.streaming.runner import default_store, latest_per_key, run_to_end, stream_table
 
 
-def vote_totals_stream(votes: DataFrame, entries: DataFrame) -> DataFrame:
+def once_per_id(stream: DataFrame, key: str, dedupe_delay: str | None = None) -> DataFrame:
+    """Drop repeated deliveries of ``key`` across micro-batches.
+
+    Without ``dedupe_delay`` every id seen is remembered (exact; the state grows
+    with the number of distinct ids, so a disk-backed state store suits large
+    streams).  With a delay such as ``"7 days"``, ids are remembered only until
+    the event-time watermark passes them, which bounds the state; a copy arriving
+    later than that is no longer recognised.
+    """
+    if dedupe_delay is None:
+        return stream.dropDuplicates([key])
+    return stream.withWatermark("ts", dedupe_delay).dropDuplicatesWithinWatermark([key])
+
+
+def vote_totals_stream(votes: DataFrame, entries: DataFrame, dedupe_delay: str | None = None) -> DataFrame:
     """Running vote totals per existing entry: stored votes + upvotes - downvotes so far.
 
     Repeated deliveries of a vote_id count once across micro-batches; votes with
     a null direction or an unknown entry are ignored.
     """
-    v = votes.dropDuplicates(["vote_id"]).filter(F.col("upvote").isNotNull())
+    v = once_per_id(votes, "vote_id", dedupe_delay).filter(F.col("upvote").isNotNull())
     known = entries.select(F.col("id").alias("entry_id"), F.coalesce(F.col("votes"), F.lit(0)).alias("base"))
     v = v.join(known, "entry_id")
     per = v.groupBy("entry_id", "base").agg(F.sum(F.when(F.col("upvote"), 1).otherwise(-1)).alias("delta"))
