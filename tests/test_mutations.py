@@ -38,7 +38,7 @@ def canonical(name):
 
 
 def replay_submissions(tables_dir):
-    """Sequential reference: judge submissions one by one in (ts, submission_id) order."""
+    """Sequential replay: judge submissions one by one in (ts, submission_id) order."""
     con = duck(tables_dir)
     hist = {}
     for name, price in con.execute(
