@@ -85,15 +85,15 @@ def cut_lineage(df):
 def ship_package(spark: SparkSession) -> None:
     """Make this package importable by Python workers (for grouped pandas functions).
 
-    On a cluster the package is normally installed on the executors or passed
-    with ``--py-files``; when workers cannot see it, this zips the package once
-    per application and adds it with ``addPyFile``, which Spark distributes to
-    every executor.
+    On a cluster the package is installed on the executors or passed with
+    ``--py-files``, and nothing happens here.  In local mode, where workers start
+    in the driver's working directory and may not see the package, it is zipped
+    once per application and added with ``addPyFile``.
     """
     import zipfile
 
     sc = spark.sparkContext
-    if getattr(sc, "_pricewise_shipped", False):
+    if getattr(sc, "_pricewise_shipped", False) or not sc.master.startswith("local"):
         return
     pkg_dir = os.path.dirname(os.path.abspath(__file__))
     root = checkpoint_root(spark)
