@@ -14,8 +14,8 @@ Scale: the training points of a series are aggregated to one row per day
 For day-resolution features this gives the same coefficients as fitting the
 raw rows, while a group never holds more rows than the history has days, so a
 commodity with a third of all entries cannot overload a task.  The fits run in
-one grouped ``applyInPandas`` pass (Arrow batches); everything around it is
-DataFrame code.
+one ``mapInPandas`` pass over partitions sorted by series key (Arrow batches,
+many series per Python call); everything around it is DataFrame code.
 """
 
 from __future__ import annotations
