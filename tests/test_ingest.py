@@ -83,3 +83,62 @@ def test_densify_is_seeded_and_centered(spark, sf001):
     stats = rel.agg(F.avg("r").alias("m"), F.stddev("r").alias("s")).first()
     assert abs(stats.m) < 0.002 and 0.017 < stats.s < 0.023
     assert groups.count() > 0
+
+
+def _write(text):
+    import os
+    folder = tempfile.mkdtemp(prefix="pricewise-csv-")
+    path = os.path.join(folder, "feed.csv")
+    with open(path, "w") as f:
+        f.write(text)
+    return path
+
+
+def _empty_catalogue(spark):
+    accounts = spark.createDataFrame([(1, "bot@example.org", "Feed", "bot")],
+                                     "id long, email string, full_name string, role string")
+    entries = spark.createDataFrame([], "id long, item_id long, location_id long, user_id long, role string, "
+                                        "price double, distance_miles int, votes int, status string, "
+                                        "timestamp timestamp_ntz")
+    comm = spark.createDataFrame([], "id long, name string, unit string")
+    mk = spark.createDataFrame([], "id long, name string, district string, state string")
+    return comm, mk, accounts, entries
+
+
+@pytest.mark.parametrize("with_tags", [True, False])
+def test_wfp_csv_with_and_without_tag_row(spark, with_tags):
+    from pricewise.operators import ingest as I
+    from pricewise.sources.feeds import read_wfp_csv
+    # made-up export rows for the test
+    text = "date,admin1,admin2,market,commodity,unit,price\n"
+    if with_tags:
+        text += "#date,#adm1+name,#adm2+name,#loc+market+name,#item+name,#item+unit,#value\n"
+    text += "2024-01-15,Assam,Kamrup,Fancy Bazar,rice,KG,40\n"
+    text += "2024-02-15,Assam,24 Parganas (N),Barasat,Wheat flour,KG,31.5\n"
+    feed = read_wfp_csv(spark, _write(text))
+    comm, mk, accounts, entries = _empty_catalogue(spark)
+    out, new_items, new_markets, new_stewards, rejects, _, _ = I.ingest_wfp(feed, comm, mk, accounts, entries, AS_OF)
+    rows = sorted((r.item_name, r.price, r.steward_email, r.votes, r.role) for r in out.collect())
+    assert rows == [("Rice (General)", 40.0, "admin_kamrup@example.org", 100, "admin"),
+                    ("Wheat flour", 31.5, "admin_24parganasn@example.org", 100, "admin")]
+    assert {r.unit for r in new_items.collect()} == {"kg"}
+    assert sorted(r.email for r in new_stewards.collect()) == ["admin_24parganasn@example.org",
+                                                               "admin_kamrup@example.org"]
+    assert rejects.count() == 0
+
+
+def test_gov_csv_sample(spark):
+    from pricewise.operators import ingest as I
+    from pricewise.sources.feeds import read_gov_csv
+    # made-up report rows for the test: a duplicate, an impossible date and a bad price
+    text = ("State,District,Market,Commodity,Arrival_Date,Modal_x0020_Price\n"
+            "Assam,Kamrup,Fancy Bazar,Rice,05/03/2024,42.5\n"
+            "Assam,Kamrup,Fancy Bazar,Rice,05/03/2024,42.5\n"
+            "Assam,Kamrup,Fancy Bazar,Rice,31/02/2024,43\n"
+            "Assam,Jorhat,Main,Onions,06/03/2024,abc\n")
+    feed = read_gov_csv(spark, _write(text))
+    comm, mk, accounts, entries = _empty_catalogue(spark)
+    out, new_items, new_markets, rejects, _, _ = I.ingest_gov(feed, comm, mk, accounts, entries, AS_OF)
+    assert out.count() == 2 and rejects.count() == 1
+    assert [(r.name, r.unit) for r in new_items.collect()] == [("Rice", "kg")]
+    assert [(r.name, r.district) for r in new_markets.collect()] == [("Fancy Bazar", "Kamrup")]
