@@ -28,6 +28,7 @@ _NUMBER_RE = r"^[+-]?(([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?|(?i:nan|inf|i
 
 
 def col_of(c) -> Column:
+    """A column from a name or a column."""
     return F.col(c) if isinstance(c, str) else c
 
 
@@ -50,6 +51,7 @@ def is_blank(c) -> Column:
 
 
 def is_finite(c) -> Column:
+    """True for a non-null, non-NaN, non-infinite number."""
     c = col_of(c)
     return c.isNotNull() & ~F.isnan(c) & (F.abs(c) < F.lit(float("inf")))
 
@@ -90,6 +92,7 @@ def slug(c) -> Column:
 
 
 def steward_email(district) -> Column:
+    """Steward account email of a district: admin_<slug>@example.org."""
     return F.concat(F.lit("admin_"), slug(district), F.lit("@example.org"))
 
 
@@ -99,11 +102,13 @@ def safe_key(c) -> Column:
 
 
 def trend_label(slope) -> Column:
+    """UP above 0.01 per day, DOWN below -0.01, else STABLE."""
     s = col_of(slope)
     return F.when(s > 0.01, "UP").when(s < -0.01, "DOWN").otherwise("STABLE")
 
 
 def advice(first, last) -> Column:
+    """'Buy Now' when the last predicted price is above the first, else 'Wait to buy'."""
     return F.when(col_of(last) > col_of(first), "Buy Now").otherwise("Wait to buy")
 
 
@@ -125,6 +130,7 @@ def clamp(x, floor, cap) -> Column:
 
 
 def nan_to_null(c) -> Column:
+    """NaN as null (so aggregates skip it)."""
     c = col_of(c)
     return F.when(~F.isnan(c), c)
 

@@ -40,6 +40,7 @@ def valid_rows(hist: DataFrame) -> DataFrame:
 
 
 def active_pairs(entries: DataFrame, markets: DataFrame) -> DataFrame:
+    """Distinct (item_id, district) of approved entries."""
     return approved_history(entries, markets).select(*SERIES).distinct()
 
 
@@ -128,6 +129,7 @@ def zscore_filter(rows: DataFrame, keys: list[str], strict: bool, min_n: int = 5
 
 
 def outliers_z(entries: DataFrame, markets: DataFrame, strict: bool = False) -> DataFrame:
+    """Located, valid approved rows kept by the z-score rule (``strict``: |z| < 3, else <= 3)."""
     rows = valid_rows(located_history(entries, markets))
     return zscore_filter(rows, SERIES, strict).select("id", "item_id", "district", "timestamp", "price")
 

@@ -62,6 +62,7 @@ def apply_votes(votes: DataFrame, entries: DataFrame) -> tuple[DataFrame, DataFr
 
 # -- moderation ------------------------------------------------------------------
 def actions_of(actions: DataFrame, kind: str) -> DataFrame:
+    """Moderation actions of one kind, each delivery once."""
     return once(actions, "action_id").filter(F.col("action") == kind)
 
 

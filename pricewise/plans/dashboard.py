@@ -30,38 +30,46 @@ def directory_json(spark: SparkSession, tables_dir: str,
 
 
 def review_queue(spark: SparkSession, tables_dir: str, skip: int = 0, limit: int = 20) -> DataFrame:
+    """Moderators' queue: a page of FLAGGED entries, newest first, with the total."""
     t = Tables(spark, tables_dir)
     return DIR.review_queue(t.price_entries, t.commodities, t.markets, skip, limit)
 
 
 def directory_grouped(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per commodity and market: approved price range, entry count and vote total."""
     t = Tables(spark, tables_dir)
     return DIR.directory_grouped(t.price_entries, t.commodities, t.markets)
 
 
 def admin_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Dashboard header: all entries, verified (exactly 'APPROVED') and pending."""
     return D.admin_stats(Tables(spark, tables_dir).price_entries)
 
 
 def top_items(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The five commodities with the most entries (ties by name)."""
     t = Tables(spark, tables_dir)
     return D.top_items(t.price_entries, t.commodities)
 
 
 def item_share(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whole-percent shares of the top five commodities plus an 'Others' slice, with chart colours."""
     t = Tables(spark, tables_dir)
     return D.item_share(t.price_entries, t.commodities)
 
 
 def daily_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Uploads and verified entries on the seven latest dates that have entries."""
     return D.daily_activity(Tables(spark, tables_dir).price_entries)
 
 
 def daily_activity_padded(spark: SparkSession, tables_dir: str, today: dt.date | None = None) -> DataFrame:
+    """Seven daily bars, padded with zero days the way the dashboard pads them."""
     return D.daily_activity_padded(Tables(spark, tables_dir).price_entries, today)
 
 
 def daily_activity_calendar(spark: SparkSession, tables_dir: str, today: dt.date | None = None) -> DataFrame:
+    """Seven consecutive days ending at the latest active date, zeros where a day has none."""
     return D.daily_activity_calendar(Tables(spark, tables_dir).price_entries, today)
 
 

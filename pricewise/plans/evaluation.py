@@ -41,47 +41,58 @@ def linear_forecast_calendar(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def linear_forecast_rowcount(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Row-count linear fallback forecast over strictly z-cleaned rows."""
     return L.linear_forecast_rowcount(strict_rows(*_em(spark, tables_dir)))
 
 
 def predict_at(spark: SparkSession, tables_dir: str, at: dt.datetime = PREDICT_AT_DEFAULT) -> DataFrame:
+    """Row-count linear extrapolation of every approved series to the instant ``at``."""
     return L.predict_at(linear_rows(*_em(spark, tables_dir)), at)
 
 
 def backtest_1step_linear(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Predict each series' last approved price from the rows before it (linear)."""
     return E.backtest_1step_linear(linear_rows(*_em(spark, tables_dir)))
 
 
 def backtest_7step_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Test pairs (actual, rounded linear prediction, baseline) of the 7-step linear backtest."""
     return E.backtest_7step_pairs(strict_rows(*_em(spark, tables_dir)))
 
 
 def backtest_7step_linear(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per-series error metrics of the 7-step linear backtest against persistence."""
     return E.series_metrics(backtest_7step_pairs(spark, tables_dir))
 
 
 def evaluation_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Series count, mean metrics and MAPE improvement over the baseline of the 7-step backtest."""
     return E.evaluation_report(backtest_7step_linear(spark, tables_dir))
 
 
 def mape_by_method(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mean MAPE and series count per method of the 7-step backtest."""
     return E.mape_by_method(backtest_7step_linear(spark, tables_dir))
 
 
 def micro_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pooled accuracy of the one-step linear backtest."""
     return E.micro_report(backtest_1step_linear(spark, tables_dir))
 
 
 def residual_histogram(spark: SparkSession, tables_dir: str, bins: int = 50) -> DataFrame:
+    """Equal-width histogram of all 7-step backtest residuals."""
     return E.residual_histogram(backtest_7step_pairs(spark, tables_dir), bins)
 
 
 def best_pair(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The series with the smallest 7-step MAPE and its seven test pairs."""
     pairs = backtest_7step_pairs(spark, tables_dir)
     return E.best_pair(E.series_metrics(pairs), pairs)
 
 
 def stored_forecast_accuracy(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Accuracy of each stored forecast run against later daily medians and a last-value baseline."""
     t = Tables(spark, tables_dir)
     daily = H.daily_median(H.located_history(t.price_entries, t.markets))
     return E.stored_forecast_accuracy(t.forecasts, daily)

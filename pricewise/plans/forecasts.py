@@ -16,10 +16,12 @@ RUN_TS_DEFAULT = dt.datetime(2026, 1, 1, 2, 0)
 
 
 def forecast_response(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per (item, district): stored forecast days in date order and buy advice."""
     return FT.forecast_response(Tables(spark, tables_dir).forecasts)
 
 
 def forecast_refresh_due(spark: SparkSession, tables_dir: str, every: int = 50) -> DataFrame:
+    """Stored forecast keys with at least ``every`` new entries since their last run."""
     t = Tables(spark, tables_dir)
     return FT.refresh_due(t.forecasts, t.price_entries, t.markets, every)
 

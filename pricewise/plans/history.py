@@ -18,67 +18,83 @@ def _em(spark: SparkSession, tables_dir: str):
 
 
 def approved_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approved entries with their market's district: the input of every forecasting job."""
     return H.approved_history(*_em(spark, tables_dir))
 
 
 def item_price_history(spark: SparkSession, tables_dir: str, item: str = " rice ") -> DataFrame:
+    """Approved prices of the commodity a user names (canonical catalogue name)."""
     t = Tables(spark, tables_dir)
     return H.item_price_history(t.price_entries, t.commodities, item)
 
 
 def active_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct (item_id, district) pairs with approved prices."""
     return H.active_pairs(*_em(spark, tables_dir))
 
 
 def series_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """n, mean, sample std, min, max, median and MAD per located series."""
     return H.series_stats(*_em(spark, tables_dir))
 
 
 def item_price_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per item: count, mean and population std of approved finite prices."""
     return H.item_price_stats(Tables(spark, tables_dir).price_entries)
 
 
 def prior_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For every entry: moments of the earlier approved prices of its item."""
     return H.prior_stats(Tables(spark, tables_dir).price_entries)
 
 
 def daily_median(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Exact median approved price per series and day."""
     return H.daily_median(H.located_history(*_em(spark, tables_dir)))
 
 
 def approx_daily_median(spark: SparkSession, tables_dir: str, accuracy: int = 10000) -> DataFrame:
+    """Approximate (rank error 1/accuracy) median per series and day with bounded memory."""
     return H.approx_daily_median(H.located_history(*_em(spark, tables_dir)), accuracy)
 
 
 def clean_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Production cleaning: daily medians, then the MAD or spike rule once per series."""
     return H.clean_history(*_em(spark, tables_dir))
 
 
 def outliers_z(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Row-level z-score cleaning (rows more than 3 sample deviations out dropped)."""
     return H.outliers_z(*_em(spark, tables_dir), strict=False)
 
 
 def outliers_z_strict(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Strict row-level z-score cleaning (rows 3 or more deviations out dropped)."""
     return H.outliers_z(*_em(spark, tables_dir), strict=True)
 
 
 def holdout_split(spark: SparkSession, tables_dir: str, k: int = 7) -> DataFrame:
+    """Clean daily series labelled 'train' / 'test' (the k latest days)."""
     return H.holdout_split(H.clean_history(*_em(spark, tables_dir)), k)
 
 
 def first_last(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Number of clean days and the first / last day and price of each series."""
     return H.first_last(H.clean_history(*_em(spark, tables_dir)))
 
 
 def persistence_baseline(spark: SparkSession, tables_dir: str, k: int = 7) -> DataFrame:
+    """The last training price carried over the k test days of each long series."""
     return H.persistence_baseline(H.clean_history(*_em(spark, tables_dir)), k)
 
 
 def floor_ceiling(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Saturation floor and cap per series from its z-cleaned prices."""
     return H.floor_ceiling(H.outliers_z(*_em(spark, tables_dir), strict=False))
 
 
 def route_models(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Forecasting tier per series from its number of clean days, with the reason."""
     return H.route_models(*_em(spark, tables_dir))
 
 

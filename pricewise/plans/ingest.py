@@ -72,14 +72,17 @@ def ingest_wfp_feed(spark: SparkSession, tables_dir: str, as_of: dt.datetime | N
 
 
 def preprocess_wfp_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Clean numbered series table of the market-monitor export."""
     return I.preprocess_wfp(Tables(spark, tables_dir).wfp_prices)
 
 
 def pair_sizes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows per (commodity text, district) of the market-monitor export."""
     return I.pair_sizes(Tables(spark, tables_dir).wfp_prices)
 
 
 def densify_history(spark: SparkSession, tables_dir: str, seed: int = 42) -> DataFrame:
+    """Thirty synthetic daily prices per export series around its median (seeded)."""
     return I.densify(preprocess_wfp_csv(spark, tables_dir), seed)
 
 

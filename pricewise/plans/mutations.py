@@ -37,6 +37,7 @@ def apply_votes(spark: SparkSession, tables_dir: str, store: TableStore | None =
 
 
 def delete_entries(spark: SparkSession, tables_dir: str, store: TableStore | None = None) -> DataFrame:
+    """Entries named by delete actions, with whether they existed; a store also removes them."""
     t = _src(spark, tables_dir, store)
     report, kept = M.delete_entries(t.admin_actions, t.price_entries)
     if store is not None:
@@ -47,6 +48,7 @@ def delete_entries(spark: SparkSession, tables_dir: str, store: TableStore | Non
 
 
 def set_status(spark: SparkSession, tables_dir: str, store: TableStore | None = None) -> DataFrame:
+    """Latest status change per entry; a store also writes the new statuses."""
     t = _src(spark, tables_dir, store)
     report, new_entries = M.set_status(t.admin_actions, t.price_entries)
     if store is not None:
@@ -57,6 +59,7 @@ def set_status(spark: SparkSession, tables_dir: str, store: TableStore | None =
 
 
 def update_entries(spark: SparkSession, tables_dir: str, store: TableStore | None = None) -> DataFrame:
+    """Final state of edited entries; a store also writes them and any new commodities and markets."""
     t = _src(spark, tables_dir, store)
     report, new_entries, new_items, new_markets, missing = M.update_entries(
         t.admin_actions, t.price_entries, t.commodities, t.markets)
@@ -71,6 +74,7 @@ def update_entries(spark: SparkSession, tables_dir: str, store: TableStore | Non
 
 
 def register_users(spark: SparkSession, tables_dir: str, store: TableStore | None = None) -> DataFrame:
+    """Accepted sign-ups; a store also appends them to accounts and writes the rejects."""
     t = _src(spark, tables_dir, store)
     report, new_accounts, rejected = M.register_users(t.signups, t.accounts)
     if store is not None:
@@ -82,6 +86,7 @@ def register_users(spark: SparkSession, tables_dir: str, store: TableStore | Non
 
 
 def district_stewards(spark: SparkSession, tables_dir: str, store: TableStore | None = None) -> DataFrame:
+    """Steward email per district and whether the account exists; a store creates missing ones."""
     t = _src(spark, tables_dir, store)
     report, new_accounts = M.district_stewards(t.markets, t.accounts)
     if store is not None:

@@ -44,6 +44,7 @@ SCHEMAS: dict[str, T.StructType] = {
 
 
 def table_path(tables_dir: str, name: str) -> str:
+    """Path of a table's Parquet dataset inside a tables folder."""
     return os.path.join(tables_dir, f"{name}.parquet")
 
 
