@@ -116,3 +116,17 @@ def test_feed_stream_restart_loads_each_row_once(spark, sf0001):
     assert g_dated == b_dated
     entries = store.read("price_entries")
     assert entries.select("id").distinct().count() == entries.count()
+
+
+def test_flag_stream_restart_judges_each_submission_once(spark, sf0001):
+    folder = split_table(sf0001, "submissions", 3, ["ts", "submission_id"])
+    store, ckpt = fresh(spark)
+    hidden = tempfile.mkdtemp(prefix="pricewise-hidden-")
+    shutil.move(os.path.join(folder, "submissions-002.parquet"), os.path.join(hidden, "submissions-002.parquet"))
+    first = judging.flag_stream(spark, folder, store, ckpt, max_files=1).count()
+    shutil.move(os.path.join(hidden, "submissions-002.parquet"), os.path.join(folder, "submissions-002.parquet"))
+    got = judging.flag_stream(spark, folder, store, ckpt, max_files=1)
+    rows = {r.submission_id: r.status for r in got.collect()}
+    assert got.count() == len(rows) > first
+    want = {r.submission_id: r.status for r in mutations.submit_prices(spark, sf0001).collect()}
+    assert rows == want
