@@ -33,10 +33,24 @@ def _null_safe_anti(left: DataFrame, right: DataFrame, keys: list[str]) -> DataF
     return left.join(right, cond, "left_anti")
 
 
-def stored_keys(entries: DataFrame, commodities: DataFrame, markets: DataFrame) -> DataFrame:
-    """(item_name, market, district, state, timestamp, price) of stored entries."""
+def stored_keys(entries: DataFrame, commodities: DataFrame, markets: DataFrame,
+                incoming: DataFrame | None = None) -> DataFrame:
+    """(item_name, market, district, state, timestamp, price) of stored entries.
+
+    With ``incoming`` rows, only entries of the commodities and markets those rows
+    name are returned: the catalogue ids are resolved on the (small) dimension
+    tables first, so the large entry table is filtered by a semi-join on ids
+    before any key comparison.
+    """
     c = commodities.select(F.col("id").alias("item_id"), F.col("name").alias("item_name"))
     m = markets.select(F.col("id").alias("location_id"), F.col("name").alias("market"), "district", "state")
+    if incoming is not None:
+        c = c.join(incoming.select("item_name").distinct(), "item_name", "left_semi")
+        keys = incoming.select("market", "district", "state").distinct()
+        m = m.join(keys, (m.market == keys.market) & m.district.eqNullSafe(keys.district)
+                   & m.state.eqNullSafe(keys.state), "left_semi")
+        entries = (entries.join(c.select("item_id"), "item_id", "left_semi")
+                   .join(m.select("location_id"), "location_id", "left_semi"))
     return entries.join(c, "item_id").join(m, "location_id").select(*ENTRY_KEY)
 
 
@@ -76,10 +90,10 @@ def ingest_gov(feed: DataFrame, commodities: DataFrame, markets: DataFrame, acco
     bot_entries = entries.filter(F.col("user_id") == bot_id)
     if undated_seen is None:
         ok = ok.select(*ENTRY_KEY).dropDuplicates(ENTRY_KEY)
-        fresh = _null_safe_anti(ok, stored_keys(bot_entries, commodities, markets), ENTRY_KEY)
+        fresh = _null_safe_anti(ok, stored_keys(bot_entries, commodities, markets, ok), ENTRY_KEY)
     else:
         dated = ok.filter(F.col("dated")).select(*ENTRY_KEY).dropDuplicates(ENTRY_KEY)
-        dated = _null_safe_anti(dated, stored_keys(bot_entries, commodities, markets), ENTRY_KEY)
+        dated = _null_safe_anti(dated, stored_keys(bot_entries, commodities, markets, dated), ENTRY_KEY)
         undated = ok.filter(~F.col("dated")).select(*ENTRY_KEY).dropDuplicates(UNDATED_KEY)
         undated = _null_safe_anti(undated, undated_seen.select(*UNDATED_KEY), UNDATED_KEY)
         fresh = dated.unionByName(undated)
@@ -121,7 +135,7 @@ def ingest_wfp(feed: DataFrame, commodities: DataFrame, markets: DataFrame, acco
     ok = parsed.filter(F.col("reject_reason").isNull())
     units = ok.groupBy("item_name").agg(F.min("unit").alias("unit"))
     kept = ok.select(*ENTRY_KEY).dropDuplicates(ENTRY_KEY)
-    fresh = _null_safe_anti(kept, stored_keys(entries, commodities, markets), ENTRY_KEY)
+    fresh = _null_safe_anti(kept, stored_keys(entries, commodities, markets, kept), ENTRY_KEY)
     out = fresh.select(*ENTRY_KEY, S.steward_email("district").alias("steward_email"),
                        F.lit("admin").alias("role"), F.lit("APPROVED").alias("status"), F.lit(100).alias("votes"))
     item_map, new_items = M.resolve_items(fresh.select("item_name"), commodities)
