@@ -7,7 +7,9 @@ packed on its own by vector best-fit: largest pieces first, each into the open s
 
 from __future__ import annotations
 
+import functools
 import os
+import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -22,7 +24,7 @@ from pricewise.session import ship_package
 SEQUENCE_TOKENS = 4096
 END_OF_DOCUMENT = 1
 GROUP_PIECES = 16_384
-CACHED_WORDS = 600_000
+CACHED_WORDS = 800_000
 #: Weights of free tokens, free document places and free attention cost, each as a share of its capacity.
 WEIGHTS = (1.0, 0.05, 0.05)
 
@@ -39,34 +41,81 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, end_id: int = END_OF_DOCU
         _tokenize(tokenizer_file, end_id, most), "doc_id long, piece int, start long, length long, ids binary")
 
 
-def _tokenize(tokenizer_file: str, end_id: int, most: int):
-    def split(text: str) -> list[str]:
-        # Python also splits at four control characters that are no white space to the tokenizer
-        if any(c in text for c in "\x1c\x1d\x1e\x1f"):
-            for c in "\t\n\v\f\r":
-                text = text.replace(c, " ")
-            return text.split(" ")
-        return text.split()
+class WordCodes:
+    """Token ids of words as little-endian bytes, each word encoded once until ``CACHED_WORDS`` are known."""
 
-    def tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def __init__(self, tokenizer_file: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
-        tokenizer = Tokenizer.from_file(tokenizer_file)
-        tokenizer.encode_special_tokens = True
-        known: dict[str, bytes] = {}
+        self.tokenizer = Tokenizer.from_file(tokenizer_file)
+        self.tokenizer.encode_special_tokens = True
+        vocabulary = self.tokenizer.get_vocab()
+        self.ends_word = np.zeros(max(vocabulary.values()) + 1, dtype=bool)
+        self.ends_word[[code for token, code in vocabulary.items() if token.endswith("</w>")]] = True
+        self.known: dict[str, bytes] = {}
+
+    def learn(self, words: set[str]) -> dict[str, bytes]:
+        """The codes of at least these words."""
+        if len(self.known) > CACHED_WORDS:
+            self.known.clear()
+        new = words.difference(self.known)
+        forms = {word: self.parts(word) for word in new}
+        plain = {part for parts in forms.values() for part in parts}.difference(self.known)
+        letters = [part for part in plain if part.isalpha()]
+        if not self.encode_joined(letters):
+            self.encode_each(letters)
+        self.encode_each([part for part in plain if not part.isalpha()])
+        for word, parts in forms.items():
+            self.known[word] = b"".join([self.known[part] for part in parts])
+        return self.known
+
+    @staticmethod
+    def parts(word: str) -> tuple[str, ...]:
+        """Pieces that the tokenizer separates anyway, in the case that it gives them; other spellings share them."""
+        tail = word[-1:] if word[-1:] in (",", ".") and word[:-1].isalpha() else ""
+        stem = word[:-1] if tail else word
+        return (stem.lower() if stem.isascii() else stem, *tail)
+
+    def encode_joined(self, words: list[str]) -> bool:
+        """Encode words of letters as one text, in half the time; False if the tokenizer sees other words in it."""
+        ids = np.array(self.tokenizer.encode_batch_fast([" ".join(words)], add_special_tokens=False)[0].ids, dtype="<u4")
+        stops = np.flatnonzero(self.ends_word[ids]) + 1
+        if len(stops) != len(words):
+            return False
+        data = ids.tobytes()
+        self.known.update(zip(words, [data[4 * a:4 * b] for a, b in zip([0, *stops.tolist()], stops.tolist())]))
+        return True
+
+    def encode_each(self, words: list[str]) -> None:
+        for word, code in zip(words, self.tokenizer.encode_batch_fast(words, add_special_tokens=False)):
+            self.known[word] = np.array(code.ids, dtype="<u4").tobytes()
+
+
+@functools.lru_cache(maxsize=1)
+def word_codes(tokenizer_file: str) -> WordCodes:
+    """One cache for all tasks of a Python worker."""
+    return WordCodes(tokenizer_file)
+
+
+def white_space_words(text: str) -> list[str]:
+    """A text cut at white space as the tokenizer knows it; Python also cuts at four control characters."""
+    if any(c in text for c in "\x1c\x1d\x1e\x1f"):
+        return [word for word in re.split(r"[ \t\n\v\f\r]+", text) if word]
+    return text.split()
+
+
+def _tokenize(tokenizer_file: str, end_id: int, most: int):
+    def tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        from pricewise.llm.packing import word_codes  # the worker's own module holds the cache
+
+        codes = word_codes(tokenizer_file)
         end = np.array([end_id], dtype="<u4").tobytes()
         for batch in batches:
-            for at in range(0, len(batch), 256):
-                part = batch.slice(at, 256)
-                texts = [split(text or "") for text in part.column("text").to_pylist()]
-                if len(known) > CACHED_WORDS:
-                    known.clear()
-                new = list(set().union(*texts).difference(known))
-                for low in range(0, len(new), 10_000):
-                    some = new[low:low + 10_000]
-                    for word, code in zip(some, tokenizer.encode_batch_fast(some, add_special_tokens=False)):
-                        known[word] = np.array(code.ids, dtype="<u4").tobytes()
+            for at in range(0, len(batch), 512):
+                part = batch.slice(at, 512)
+                texts = [white_space_words(text or "") for text in part.column("text").to_pylist()]
+                known = codes.learn(set().union(*texts))
                 rows = {"doc_id": [], "piece": [], "start": [], "length": [], "ids": []}
                 for doc_id, words in zip(part.column("doc_id").to_pylist(), texts):
                     ids = b"".join([known[word] for word in words]) + end
