@@ -1,7 +1,7 @@
 """Severity grades of toxic language by cumulative-link ordinal regression.
 
-One weight per word is shared by all grades: a text's score is the sum of the weights of its distinct words, and ordered
-thresholds cut the scores into grades.  A penalty keeps the weights of uninformative words at zero, so that long texts
+One weight per word or word beginning is shared by all grades: a text's score is the sum of the weights of those that it
+has, and ordered thresholds cut the scores into grades.  A penalty keeps the weights of uninformative words at zero, so that long texts
 don't gather noise.  The result is the expected grade.
 """
 
@@ -15,9 +15,9 @@ from pyspark.sql import functions as F
 
 #: At most so many labelled texts are used for training, chosen by a hash of their ids.
 TRAINING_ROWS = 8000
-LEAST_TEXTS = 5
-STEPS = 300
-PENALTY = 3e-4
+LEAST_TEXTS = 8
+STEPS = 250
+PENALTY = 1e-3
 
 
 @dataclass
@@ -30,8 +30,9 @@ class SeverityModel:
 
 
 def text_words(text: Column) -> Column:
-    """Distinct runs of letters in lower case; none for null."""
-    return F.array_distinct(F.regexp_extract_all(F.lower(F.coalesce(text, F.lit(""))), F.lit("\\p{L}+"), F.lit(0)))
+    """Distinct runs of letters in lower case, and their first four letters with a star; none for null."""
+    words = F.array_distinct(F.regexp_extract_all(F.lower(F.coalesce(text, F.lit(""))), F.lit("\\p{L}+"), F.lit(0)))
+    return F.array_distinct(F.concat(words, F.transform(words, lambda w: F.concat(F.substr(w, F.lit(1), F.lit(4)), F.lit("*")))))
 
 
 def _sigmoid(x: np.ndarray) -> np.ndarray:
@@ -71,7 +72,7 @@ def fit_severity(labelled: DataFrame, training_rows: int = TRAINING_ROWS, steps:
                                  for j in range(k)]) / n
         slope = np.bincount(features, weights=by_score[rows], minlength=len(names))
         seen_w, seen_t = seen_w + slope ** 2, seen_t + by_threshold ** 2
-        rate = 0.3 / np.sqrt(seen_w)
+        rate = 0.5 / np.sqrt(seen_w)
         weights = weights - rate * slope
         weights = np.sign(weights) * np.maximum(np.abs(weights) - rate * penalty, 0)
         thresholds = np.maximum.accumulate(thresholds - 0.3 / np.sqrt(seen_t) * by_threshold + 1e-6 * np.arange(k))
