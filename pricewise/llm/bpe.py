@@ -139,8 +139,8 @@ def encode_texts(docs: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
     prepared by the fold and sent to every task; a task merges each other word once.
     """
     ship_package(docs.sparkSession)
-    coded = encode_words(frequent_words(docs), ranks).toPandas()  # bounded by FREQUENT_WORDS
-    frequent = dict(zip(coded["word"], (ids.tolist() for ids in coded["ids"])))
+    coded = encode_words(frequent_words(docs), ranks).select("word", "ids").toArrow()  # bounded by FREQUENT_WORDS
+    frequent = dict(zip(coded["word"].to_pylist(), coded["ids"].to_pylist()))
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         import regex
