@@ -23,7 +23,7 @@ from pricewise.session import ship_package
 
 SEQUENCE_TOKENS = 4096
 END_OF_DOCUMENT = 1
-GROUP_PIECES = 16_384
+GROUP_PIECES = 8192
 CACHED_WORDS = 800_000
 #: Weights of free tokens, free document places and free attention cost, each as a share of its capacity.
 WEIGHTS = (1.0, 0.05, 0.05)
