@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pricewise.functions import scalars as S
@@ -88,14 +88,12 @@ def review_queue(entries: DataFrame, commodities: DataFrame, markets: DataFrame,
         "pos", "id", "item_name", "market", "district", "price", "votes", "timestamp", "total")
 
 
-def page_json(page_df: DataFrame, item_cols: list[str] | None = None) -> DataFrame:
-    """One-row JSON envelope ``{"total": n, "items": [...]}`` of a page (items in position order)."""
+def page_json(page_df: DataFrame, total: Column, item_cols: list[str] | None = None) -> DataFrame:
+    """One-row JSON envelope ``{"total": n, "items": [...]}`` of a page (items in position order, null fields included)."""
     cols = item_cols or [c for c in page_df.columns if c != "total"]
-    agg = page_df.groupBy().agg(
-        F.max("total").alias("total"),
-        F.array_sort(F.collect_list(F.struct(*cols))).alias("items"))
-    return agg.select(F.to_json(F.struct(F.coalesce("total", F.lit(0)).alias("total"),
-                                         F.coalesce("items", F.array()).alias("items"))).alias("json"))
+    agg = page_df.groupBy().agg(F.array_sort(F.collect_list(F.struct(*cols))).alias("items"))
+    return agg.select(F.to_json(F.struct(F.coalesce(total, F.lit(0)).alias("total"), "items"),
+                                {"ignoreNullFields": "false"}).alias("json"))
 
 
 def directory_grouped(entries: DataFrame, commodities: DataFrame, markets: DataFrame) -> DataFrame:

@@ -114,7 +114,7 @@ def resolve_markets(keys: DataFrame, markets: DataFrame) -> tuple[DataFrame, Dat
                        F.col("state").alias("_s"))
     cond = ((k.market == m._n) & k.district.eqNullSafe(m._d) & k.state.eqNullSafe(m._s))
     hit = k.join(m, cond).groupBy("market", "district", "state").agg(F.min("location_id").alias("location_id"))
-    new = k.join(hit, ["market", "district", "state"], "left_anti")
+    new = k.join(m, cond, "left_anti")
     new = next_ids(new, markets, ["market", "district", "state"])
     new_rows = new.select("id", F.col("market").alias("name"), "district", "state")
     mapping = hit.unionByName(new.select("market", "district", "state", F.col("id").alias("location_id")))

@@ -7,9 +7,11 @@ DuckDB over views named after the tables; tests compare both.
 
 from __future__ import annotations
 
+import dataclasses
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from pricewise.operators import dashboard as D
 from pricewise.operators import directory as DIR
@@ -25,8 +27,8 @@ def directory(spark: SparkSession, tables_dir: str, params: DIR.DirectoryParams
 def directory_json(spark: SparkSession, tables_dir: str,
                    params: DIR.DirectoryParams = DIR.DirectoryParams()) -> DataFrame:
     """The directory page as one JSON envelope ``{"total": n, "items": [...]}``."""
-    page = directory(spark, tables_dir, params)
-    return DIR.page_json(page)
+    first = directory(spark, tables_dir, dataclasses.replace(params, skip=0, limit=1))  # a later page may be empty
+    return DIR.page_json(directory(spark, tables_dir, params), first.groupBy().agg(F.max("total")).scalar())
 
 
 def review_queue(spark: SparkSession, tables_dir: str, skip: int = 0, limit: int = 20) -> DataFrame:

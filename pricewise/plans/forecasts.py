@@ -44,7 +44,8 @@ def replace_forecasts(spark: SparkSession, tables_dir: str, run_ts: dt.datetime
     for readers) and the store's table is returned.
     """
     t = Tables(spark, tables_dir)
-    clean = H.clean_history(t.price_entries, t.markets, passes=2)
+    entries, markets = (t.price_entries, t.markets) if store is None else (store.read("price_entries"), store.read("markets"))
+    clean = H.clean_history(entries, markets, passes=2)
     new_rows = FT.as_forecast_rows(L.linear_forecast_calendar(clean), run_ts)
     if store is not None:
         publish_forecasts(store, new_rows)

@@ -43,17 +43,24 @@ OUT = ["item_id", "district", "target_date", "predicted_price", "yhat_lower", "y
        "warning"]
 
 
-def _t(spark, tables_dir):
+def _t(spark, tables_dir, store: TableStore | None = None):
+    """Price entries and markets, from the store when one is given."""
+    if store is not None:
+        return store.read("price_entries"), store.read("markets")
     t = Tables(spark, tables_dir)
     return t.price_entries, t.markets
 
 
+#: No published price is lower.
+LEAST_PRICE = 0.1
+
+
 def _rounded(model_rows: DataFrame, floor_cap: bool = False) -> DataFrame:
-    """Round the three values to 2 decimals and, for saturating variants, clamp them to [floor, cap]."""
+    """Round the three values to 2 decimals; saturating variants stay in [floor, cap], others at ``LEAST_PRICE`` or more."""
     cols = {}
     for c, src in [("predicted_price", "yhat"), ("yhat_lower", "yhat_lower"), ("yhat_upper", "yhat_upper")]:
         v = S.round_exact(src, 2)
-        cols[c] = S.clamp(v, "floor", "cap") if floor_cap else v
+        cols[c] = S.clamp(v, "floor", "cap") if floor_cap else F.greatest(v, F.lit(LEAST_PRICE))
     return model_rows.withColumns(cols)
 
 
@@ -98,7 +105,7 @@ def production_batch(entries: DataFrame, markets: DataFrame, cfg: ModelConfig =
 def forecast_batch(spark: SparkSession, tables_dir: str, run_ts: dt.datetime = RUN_TS_DEFAULT,
                    store: TableStore | None = None) -> DataFrame:
     """Nightly job: forecasts of every series with its method; with a store, replaces the forecasts table."""
-    rows = production_batch(*_t(spark, tables_dir))
+    rows = production_batch(*_t(spark, tables_dir, store))
     if store is not None:
         rows = cut_lineage(rows)
         publish_forecasts(store, FT.as_forecast_rows(rows, run_ts))
@@ -272,7 +279,8 @@ def forecast_lazy(spark: SparkSession, tables_dir: str, keys: DataFrame | None =
     rows = H.zscore_filter(located, SERIES, strict=False)
     out = _model_variant(rows, MODULAR, min_rows, log_scale=True, saturating=True)
     generated = _variant_rows(out, saturating=True)
-    new_rows = FT.as_forecast_rows(generated, run_ts)
+    highest = forecasts.agg(F.coalesce(F.max("id"), F.lit(0)).alias("id")).select("id").scalar()
+    new_rows = FT.as_forecast_rows(generated, run_ts).withColumn("id", F.col("id") + highest)
     if store is not None:
         new_rows = cut_lineage(new_rows)
         store.append("forecasts", new_rows)

@@ -108,6 +108,8 @@ def submit_prices(spark: SparkSession, tables_dir: str, store: TableStore | None
     t = _src(spark, tables_dir, store)
     subs = SUB.prepare_submissions(t.submissions)
     judged = SUB.judge_submissions(subs, SUB.stored_item_moments(t.price_entries, t.commodities))
+    # judging runs in pandas, which can't tell NaN from null: the price is reported and stored as it was submitted
+    judged = judged.drop("price").join(subs.select("submission_id", "price"), "submission_id")
     acc = t.accounts.select(F.col("email"), F.col("id").alias("user_id"), F.col("role").alias("_acc_role"))
     out = judged.join(acc, "email", "left")
     report = out.select("submission_id", "item_name", "user_id",

@@ -17,6 +17,7 @@ same code works on local disks, HDFS and object stores.
 
 from __future__ import annotations
 
+import hashlib
 import os
 import re
 import time
@@ -26,7 +27,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pricewise.sources.tables import SCHEMAS, read_table
 
 _GEN = re.compile(r"^g=(\d+)$")
-_SEG = re.compile(r"^s=(\d+)(?:-(\d+))?$")
+_SEG = re.compile(r"^s=(?:([0-9a-f]+)\.)?(\d+)(?:-(\d+))?$")
+
+
+def _writer_name(writer: str | None) -> str:
+    """A short name for a writer; its segments never stand for those of another."""
+    return "" if writer is None else hashlib.md5(writer.encode()).hexdigest()[:12]
+
 
 
 class TableStore:
@@ -61,28 +68,29 @@ class TableStore:
                 return g
         return None
 
-    def _segments(self, name: str, gen: int) -> list[tuple[int, str]]:
-        """Committed segments of a generation as (number, path); of several attempts at one
-        segment number the latest committed one counts."""
+    def _segments(self, name: str, gen: int) -> list[tuple[str, int, str]]:
+        """Committed segments of a generation as (writer, number, path); of several attempts at one
+        segment of a writer the latest committed one counts."""
         base = os.path.join(self.root, name, f"g={gen}")
-        best: dict[int, tuple[int, str]] = {}
+        best: dict[tuple[str, int], tuple[int, str]] = {}
         for c in self._children(base):
             m = _SEG.match(c)
             if not m or not self._committed(os.path.join(base, c)):
                 continue
-            seg, attempt = int(m.group(1)), int(m.group(2) or 0)
+            seg, attempt = (m.group(1) or "", int(m.group(2))), int(m.group(3) or 0)
             if seg not in best or attempt > best[seg][0]:
                 best[seg] = (attempt, os.path.join(base, c))
-        return [(seg, best[seg][1]) for seg in sorted(best)]
+        return [(*seg, best[seg][1]) for seg in sorted(best)]
 
-    def read(self, name: str, before_segment: int | None = None) -> DataFrame:
-        """Current state of ``name``; with ``before_segment``, only the segments numbered below it."""
+    def read(self, name: str, before_segment: int | None = None, writer: str | None = None) -> DataFrame:
+        """Current state of ``name``; with ``before_segment``, without the writer's own segments from that number on."""
         gen = self.generation(name)
         if gen is None:
             if self.seed_dir is None:
                 raise FileNotFoundError(f"table {name} has no version and no seed")
             return read_table(self.spark, self.seed_dir, name)
-        paths = [p for seg, p in self._segments(name, gen) if before_segment is None or seg < before_segment]
+        own = _writer_name(writer)
+        paths = [p for by, seg, p in self._segments(name, gen) if before_segment is None or by != own or seg < before_segment]
         reader = self.spark.read
         if name in SCHEMAS:
             reader = reader.schema(SCHEMAS[name])
@@ -106,12 +114,12 @@ class TableStore:
         schema = empty_schema or SCHEMAS[name]
         return self.replace(name, self.spark.createDataFrame([], schema))
 
-    def append(self, name: str, df: DataFrame, segment: int | None = None) -> None:
+    def append(self, name: str, df: DataFrame, segment: int | None = None, writer: str | None = None) -> None:
         """Add ``df`` as a segment of the current generation.
 
         Without ``segment`` a new segment number is taken.  With ``segment`` (e.g.
         a streaming batch id + 1) the rows are written as a new attempt of that
-        segment, and only the latest committed attempt is read, so replaying the
+        segment of ``writer`` (e.g. the stream's checkpoint folder), and only the latest committed attempt is read, so replaying the
         same batch after a failure leaves one copy of its rows.  Nothing is deleted.
         """
         if self.generation(name) is None:
@@ -122,8 +130,8 @@ class TableStore:
             self.ensure(name, df.schema)
         base = os.path.join(self.root, name, f"g={self.generation(name)}")
         if segment is None:
-            segment = max((int(m.group(1)) for c in self._children(base) if (m := _SEG.match(c))), default=0) + 1
+            segment = max((int(m.group(2)) for c in self._children(base) if (m := _SEG.match(c))), default=0) + 1
             df.write.mode("errorifexists").parquet(os.path.join(base, f"s={segment}"))
         else:
             attempt = time.time_ns()
-            df.write.mode("errorifexists").parquet(os.path.join(base, f"s={segment}-{attempt}"))
+            df.write.mode("errorifexists").parquet(os.path.join(base, f"s={_writer_name(writer)}.{segment}-{attempt}" if writer else f"s={segment}-{attempt}"))

@@ -54,7 +54,7 @@ def daily_counts_stream(entries: DataFrame) -> DataFrame:
 def log_updates(agg: DataFrame, store: TableStore, log_name: str, checkpoint: str):
     """Run an update-mode aggregation, logging each micro-batch's changed rows with its batch number."""
     def write(batch: DataFrame, batch_id: int):
-        store.append(log_name, batch.withColumn("batch", F.lit(batch_id).cast("bigint")), segment=batch_id + 1)
+        store.append(log_name, batch.withColumn("batch", F.lit(batch_id).cast("bigint")), segment=batch_id + 1, writer=checkpoint)
 
     return run_to_end(agg.writeStream.outputMode("update").foreachBatch(write), checkpoint)
 

@@ -26,7 +26,7 @@ REPORT_SCHEMA = ("item_name string, market string, district string, state string
 UNDATED_SCHEMA = "item_name string, market string, district string, state string, price double"
 
 
-def feed_loader(store: TableStore):
+def feed_loader(store: TableStore, checkpoint: str):
     """The ``foreachBatch`` function that loads one micro-batch of feed rows into ``store``."""
     for name in ["commodities", "markets", "accounts", "price_entries"]:
         store.ensure(name)
@@ -35,7 +35,7 @@ def feed_loader(store: TableStore):
     def load(batch: DataFrame, batch_id: int):
         seg = batch_id + 1
         as_of = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None, microsecond=0)
-        before = {n: store.read(n, before_segment=seg)
+        before = {n: store.read(n, before_segment=seg, writer=checkpoint)
                   for n in ["commodities", "markets", "accounts", "price_entries", "feed_undated_keys"]}
         rows = batch.persist()
         try:
@@ -46,12 +46,12 @@ def feed_loader(store: TableStore):
             entries = I.entry_rows(out, item_map, market_map, F.col("user_id"), F.col("role"),
                                    before["price_entries"])
             undated = out.filter(F.col("timestamp") == F.lit(as_of)).select(*I.UNDATED_KEY)
-            store.append("commodities", new_items, segment=seg)
-            store.append("markets", new_markets, segment=seg)
-            store.append("price_entries", entries, segment=seg)
-            store.append("feed_undated_keys", undated, segment=seg)
-            store.append("feed_rejects", rejects, segment=seg)
-            store.append("feed_stream_report", out, segment=seg)
+            store.append("commodities", new_items, segment=seg, writer=checkpoint)
+            store.append("markets", new_markets, segment=seg, writer=checkpoint)
+            store.append("price_entries", entries, segment=seg, writer=checkpoint)
+            store.append("feed_undated_keys", undated, segment=seg, writer=checkpoint)
+            store.append("feed_rejects", rejects, segment=seg, writer=checkpoint)
+            store.append("feed_stream_report", out, segment=seg, writer=checkpoint)
             out.unpersist()
         finally:
             rows.unpersist()
@@ -67,6 +67,6 @@ def ingest_feed_stream(spark: SparkSession, tables_dir: str, store: TableStore |
         store, checkpoint = default_store(spark, "feed-stream", tables_dir)
     source = (stream_gov_csv(spark, csv_folder, max_files) if csv_folder
               else stream_table(spark, tables_dir, "gov_prices", GOV_SCHEMA, max_files))
-    run_to_end(source.writeStream.foreachBatch(feed_loader(store)), checkpoint)
+    run_to_end(source.writeStream.foreachBatch(feed_loader(store, checkpoint)), checkpoint)
     store.ensure("feed_stream_report", REPORT_SCHEMA)
     return store.read("feed_stream_report")
