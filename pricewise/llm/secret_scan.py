@@ -27,6 +27,7 @@ ALPHABET = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/_=-"
 LEAST_RANDOM = 20
 #: Least mean log-likelihood ratio per character step.
 MARGIN = 0.8
+PRIOR_STEPS = 20
 SAMPLE_ROWS = 1000
 MASK = "[secret]"
 
@@ -54,10 +55,13 @@ def likelihood_ratios(labelled: DataFrame) -> np.ndarray:
              .select("secret", F.explode(F.sequence(F.lit(1), F.length("value") - 1)).alias("i"), "value")
              .select("secret", F.substr("value", F.col("i"), F.lit(2)).alias("pair")).groupBy("secret", "pair").count())
     place = {c: i for i, c in enumerate(ALPHABET)}
-    counts = np.full((2, len(ALPHABET), len(ALPHABET)), 0.5)
+    counts = np.zeros((2, len(ALPHABET), len(ALPHABET)))
     for row in pairs.where(F.col("pair").rlike("^[A-Za-z0-9+/_=-]{2}$")).collect():  # at most two tables of the alphabet's pairs
         counts[int(row["secret"]), place[row["pair"][0]], place[row["pair"][1]]] += row["count"]
-    steps = np.log(counts / counts.sum(axis=2, keepdims=True))
+    # after a character seldom seen, the next one is judged by how common it is in general
+    common = counts.sum(axis=1, keepdims=True) + 0.5
+    common /= common.sum(axis=2, keepdims=True)
+    steps = np.log((counts + PRIOR_STEPS * common) / (counts.sum(axis=2, keepdims=True) + PRIOR_STEPS))
     return steps[1] - steps[0]
 
 
