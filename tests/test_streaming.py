@@ -13,13 +13,13 @@ from pricewise.sources.store import TableStore
 from pricewise.streaming import counters, judging
 
 
-def split_table(src_dir, name, parts, order):
+def split_table(src_dir, name, parts, order, direction="ascending"):
     """Copy the other tables and cut ``name`` into ``parts`` files in ``order`` (arrival order)."""
     out = tempfile.mkdtemp(prefix="pricewise-stream-in-")
     for f in os.listdir(src_dir):
         if f.endswith(".parquet") and f != f"{name}.parquet":
             shutil.copy(os.path.join(src_dir, f), out)
-    t = pq.read_table(os.path.join(src_dir, f"{name}.parquet")).sort_by([(c, "ascending") for c in order])
+    t = pq.read_table(os.path.join(src_dir, f"{name}.parquet")).sort_by([(c, direction) for c in order])
     step = -(-t.num_rows // parts)
     for i in range(parts):
         pq.write_table(t.slice(i * step, step), os.path.join(out, f"{name}-{i:03d}.parquet"))
@@ -57,8 +57,10 @@ def test_daily_activity_stream_restart_counts_once(spark, sf0001):
     assert got == want
 
 
-def test_flag_stream_equals_batch_judging(spark, sf0001):
-    folder = split_table(sf0001, "submissions", 3, ["ts", "submission_id"])
+@pytest.mark.parametrize("direction", ["ascending", "descending"])
+def test_flag_stream_equals_batch_judging(spark, sf0001, direction):
+    """Descending: everything in a later file is late and changes the history of what was judged before."""
+    folder = split_table(sf0001, "submissions", 3, ["ts", "submission_id"], direction)
     store, ckpt = fresh(spark)
     got = {r.submission_id: r for r in judging.flag_stream(spark, folder, store, ckpt, max_files=1).collect()}
     want = {r.submission_id: r for r in mutations.submit_prices(spark, sf0001).collect()}
@@ -70,8 +72,9 @@ def test_flag_stream_equals_batch_judging(spark, sf0001):
             assert abs(g.prior_mean - w.prior_mean) < 1e-6 and abs(g.prior_std - w.prior_std) < 1e-6
 
 
-def test_refresh_signals_every_fiftieth(spark, sf001):
-    folder = split_table(sf001, "submissions", 2, ["ts", "submission_id"])
+@pytest.mark.parametrize("direction", ["ascending", "descending"])
+def test_refresh_signals_every_fiftieth(spark, sf001, direction):
+    folder = split_table(sf001, "submissions", 2, ["ts", "submission_id"], direction)
     store, ckpt = fresh(spark)
     got = judging.refresh_trigger_stream(spark, folder, store, ckpt, max_files=1)
     from pricewise.functions.scalars import canonical_item
@@ -85,8 +88,9 @@ def test_refresh_signals_every_fiftieth(spark, sf001):
         (r.item_name, r.district, r.nth, r.submission_id) for r in want.collect())
 
 
-def test_invalidation_stream_matches_batch(spark, sf0001):
-    folder = split_table(sf0001, "submissions", 2, ["ts", "submission_id"])
+@pytest.mark.parametrize("direction", ["ascending", "descending"])
+def test_invalidation_stream_matches_batch(spark, sf0001, direction):
+    folder = split_table(sf0001, "submissions", 2, ["ts", "submission_id"], direction)
     store, ckpt = fresh(spark, folder)
     got = judging.forecast_invalidation_stream(spark, folder, store, ckpt, max_files=1)
     batch_store = TableStore(spark, tempfile.mkdtemp(prefix="pricewise-store-"), seed_dir=sf0001)
