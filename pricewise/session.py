@@ -4,8 +4,8 @@ Every job in this package runs on a plain ``SparkSession``.  ``build_session``
 pins the settings the jobs rely on (UTC wall time, ANSI arithmetic, adaptive
 execution) and keeps the web UI off.  ``checkpoint_root`` returns the shared
 folder used for lineage cuts and streaming checkpoints: it is read from the
-session (``spark.checkpoint.dir``) and only chosen here when the session names
-none, as in local runs and tests.
+session (``spark.checkpoint.dir``) and only chosen here for local runs and
+tests that name none.
 """
 
 from __future__ import annotations
@@ -49,9 +49,9 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app_nam
 def checkpoint_root(spark: SparkSession) -> str:
     """Shared folder for checkpoints, written tables and stream state.
 
-    On a cluster this is the folder named by ``spark.checkpoint.dir``.  When the
-    session names none (a local run), a private folder is created once and
-    registered with the session so that later calls agree.
+    On a cluster this is the folder named by ``spark.checkpoint.dir``, and it is
+    an error when the session names none.  For a local run a private folder is
+    created once and registered with the session so that later calls agree.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
@@ -59,6 +59,8 @@ def checkpoint_root(spark: SparkSession) -> str:
         return current
     root = spark.conf.get("spark.checkpoint.dir", None) or sc.getConf().get("spark.checkpoint.dir", None)
     if not root:
+        if sc.master.split("[")[0] != "local":
+            raise ValueError("spark.checkpoint.dir must name a folder that the driver and all executors share")
         root = tempfile.mkdtemp(prefix="pricewise-ckpt-")
     sc.setCheckpointDir(root)
     return sc.getCheckpointDir() or root

@@ -153,3 +153,16 @@ def test_submission_judging_vectors(spark):
     got = [r.status for r in SUB.judge_submissions(SUB.prepare_submissions(subs), base).orderBy(
         "submission_id").collect()]
     assert got == ["APPROVED", "APPROVED", "FLAGGED", "APPROVED"]
+
+
+def test_cluster_without_shared_folder_is_an_error():
+    from unittest.mock import MagicMock
+
+    from pricewise.session import checkpoint_root
+    spark = MagicMock()
+    spark.sparkContext.master = "spark://example.org:7077"
+    spark.sparkContext.getCheckpointDir.return_value = None
+    spark.sparkContext.getConf.return_value.get.return_value = None
+    spark.conf.get.return_value = None
+    with pytest.raises(ValueError, match="spark.checkpoint.dir"):
+        checkpoint_root(spark)
