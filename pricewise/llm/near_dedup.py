@@ -2,8 +2,9 @@
 
 A text is a weighted set of runs of five words.  A run weighs as often as it occurs, times the mean rarity of its words
 between 1 and 2.  Improved consistent weighted sampling draws from each set samples that two sets share with a chance of
-their weighted Jaccard similarity.  Documents that share all samples of a band are candidates; each is compared with a few
-hubs of its band instead of every other member, and the exact similarity of the texts decides.
+their weighted Jaccard similarity.  Documents that share all samples of a band are candidates, and the exact similarity of
+the texts decides.  Each is first compared with a few hubs of its band, which gathers large groups of copies in a few
+comparisons for each document; then members of a band that are still in different classes are compared by their samples.
 """
 
 from __future__ import annotations
@@ -13,7 +14,7 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricewise.llm.wordhash import Words, mix, sequence_hashes, word_slices
@@ -29,6 +30,10 @@ LEAST_SHARED = 15
 #: Word frequencies are counted in this many places, whatever the vocabulary.
 FREQUENCY_PLACES = 1 << 16
 _DRAWS = 1 << 14
+#: Comparisons of samples in one part of a band; larger bands are split.
+PART_PAIRS = 20_000_000
+#: Up to so many ids are sent to all tasks to pick out their texts; more are joined.
+BROADCAST_IDS = 1_000_000
 
 
 def _draws() -> np.ndarray:
@@ -106,13 +111,22 @@ def signatures(docs: DataFrame, rarity: np.ndarray) -> DataFrame:
     return docs.select("doc_id", "text").mapInArrow(sample, "doc_id long, samples array<int>")
 
 
-def candidate_pairs(signed: DataFrame) -> DataFrame:
+def band_keys(samples: str = "samples") -> Column:
+    """A hash of each band of a signature."""
+    return F.array(*[F.xxhash64(F.lit(band), *[F.get(samples, F.lit(band * ROWS + i)) for i in range(ROWS)]) for band in range(BANDS)])
+
+
+def enough_shared(left: str, right: str) -> Column:
+    """Whether two signatures agree in ``LEAST_SHARED`` samples or more."""
+    return reduce(lambda total, i: total + (F.get(left, F.lit(i)) == F.get(right, F.lit(i))).cast("int"), range(SAMPLES), F.lit(0)) >= LEAST_SHARED
+
+
+def hub_pairs(signed: DataFrame) -> DataFrame:
     """Pairs ``(a, b)`` of documents with a band in common, each document only with the band's hubs.
 
     The hubs are the smallest id and the first and last ids by a hash, so their number doesn't grow with the band.
     """
-    bands = F.array(*[F.xxhash64(F.lit(band), *[F.get("samples", F.lit(band * ROWS + i)) for i in range(ROWS)]) for band in range(BANDS)])
-    members = signed.select("doc_id", F.explode(bands).alias("band"))
+    members = signed.select("doc_id", F.explode(band_keys()).alias("band"))
     order = F.xxhash64("doc_id")
     hubs = (members.groupBy("band").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high"),
                                         F.min(F.struct(order, "doc_id")).alias("first"), F.max(F.struct(order, "doc_id")).alias("last"))
@@ -120,8 +134,28 @@ def candidate_pairs(signed: DataFrame) -> DataFrame:
     pairs = (members.join(hubs, "band").select("doc_id", F.explode("hubs").alias("hub")).where("doc_id != hub")
              .select(F.least("doc_id", "hub").alias("a"), F.greatest("doc_id", "hub").alias("b")).distinct())
     side = lambda name: signed.select(F.col("doc_id").alias(name), F.col("samples").alias(f"samples_{name}"))
-    shared = reduce(lambda total, i: total + (F.get("samples_a", F.lit(i)) == F.get("samples_b", F.lit(i))).cast("int"), range(SAMPLES), F.lit(0))
-    return pairs.join(side("a"), "a").join(side("b"), "b").where(shared >= LEAST_SHARED).select("a", "b")
+    return pairs.join(side("a"), "a").join(side("b"), "b").where(enough_shared("samples_a", "samples_b")).select("a", "b")
+
+
+def unsettled_pairs(signed: DataFrame, classes: DataFrame) -> DataFrame:
+    """Pairs ``(a, b)`` with a band and enough samples in common whose documents are in different ``classes``.
+
+    In every band that holds several classes, the members outside its largest one are looked up among all members.  The
+    band is split by the number of comparisons, so that no task holds a large one alone.
+    """
+    members = (signed.select("doc_id", F.explode(band_keys()).alias("band")).join(classes, "doc_id", "left")
+               .select("band", "doc_id", F.coalesce("class_id", "doc_id").alias("class_id")))
+    mixed = (members.groupBy("band", "class_id").agg(F.count("*").alias("n"))
+             .groupBy("band").agg(F.sum("n").alias("n"), F.max(F.struct("n", "class_id")).alias("main")).where("n > main.n")
+             .select("band", F.col("main.class_id").alias("main"),
+                     F.ceil((F.col("n") - F.col("main.n")) * F.col("n") / PART_PAIRS).cast("int").alias("parts")))
+    rows = members.join(mixed, "band").join(signed, "doc_id")
+    side = lambda rows, part, name: rows.select("band", part.alias("part"), *[
+        F.col(column).alias(f"{column}_{name}") for column in ("doc_id", "class_id", "samples")])
+    asked = side(rows.where("class_id != main"), F.explode(F.sequence(F.lit(0), F.col("parts") - 1)), "a")
+    stored = side(rows, F.pmod(F.xxhash64("doc_id"), F.col("parts")).cast("int"), "b")
+    return (asked.join(stored, ["band", "part"]).where("class_id_a != class_id_b").where(enough_shared("samples_a", "samples_b"))
+            .select(F.least("doc_id_a", "doc_id_b").alias("a"), F.greatest("doc_id_a", "doc_id_b").alias("b")).distinct())
 
 
 def similar_pairs(pairs: DataFrame, docs: DataFrame, rarity: np.ndarray, similarity: float = SIMILARITY) -> DataFrame:
@@ -184,7 +218,15 @@ def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY) -> DataFram
     texts = docs.count()
     rarity = rarities(word_frequencies(docs), texts)
     signed = cut_lineage(signatures(named, rarity).join(copies, "doc_id", "left_anti").dropDuplicates(["doc_id"]))
-    classes = components(similar_pairs(candidate_pairs(signed), docs, rarity, similarity))
+    tried = cut_lineage(hub_pairs(signed))
+    classes = components(similar_pairs(tried, named, rarity, similarity))
+    rest = cut_lineage(unsettled_pairs(signed, classes).join(tried, ["a", "b"], "left_anti"))
+    ids = rest.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
+    asked = ids.count()
+    if asked:
+        texts = named.join(F.broadcast(ids) if asked <= BROADCAST_IDS else ids, "doc_id", "left_semi")
+        stars = classes.where("class_id < doc_id").select(F.col("class_id").alias("a"), F.col("doc_id").alias("b"))
+        classes = components(stars.unionByName(similar_pairs(rest, texts, rarity, similarity)))
 
     own = docs.select("doc_id").join(copies, "doc_id", "left").withColumn("first", F.coalesce("first", "doc_id"))
     return (own.join(classes.withColumnRenamed("doc_id", "first"), "first", "left")
