@@ -4,7 +4,8 @@ A text is a weighted set of runs of five words.  A run weighs as often as it occ
 between 1 and 2.  Improved consistent weighted sampling draws from each set samples that two sets share with a chance of
 their weighted Jaccard similarity.  Documents that share all samples of a band are candidates, and the exact similarity of
 the texts decides.  Each is first compared with a few hubs of its band, which gathers large groups of copies in a few
-comparisons for each document; then members of a band that are still in different classes are compared by their samples.
+comparisons for each document.  Then each member outside its band's largest class is compared with the member of another
+class that shares most samples with it, which finds links between documents that are both far from the hubs.
 """
 
 from __future__ import annotations
@@ -116,9 +117,9 @@ def band_keys(samples: str = "samples") -> Column:
     return F.array(*[F.xxhash64(F.lit(band), *[F.get(samples, F.lit(band * ROWS + i)) for i in range(ROWS)]) for band in range(BANDS)])
 
 
-def enough_shared(left: str, right: str) -> Column:
-    """Whether two signatures agree in ``LEAST_SHARED`` samples or more."""
-    return reduce(lambda total, i: total + (F.get(left, F.lit(i)) == F.get(right, F.lit(i))).cast("int"), range(SAMPLES), F.lit(0)) >= LEAST_SHARED
+def shared_samples(left: str, right: str) -> Column:
+    """In how many samples two signatures agree."""
+    return reduce(lambda total, i: total + (F.get(left, F.lit(i)) == F.get(right, F.lit(i))).cast("int"), range(SAMPLES), F.lit(0))
 
 
 def hub_pairs(signed: DataFrame) -> DataFrame:
@@ -134,14 +135,15 @@ def hub_pairs(signed: DataFrame) -> DataFrame:
     pairs = (members.join(hubs, "band").select("doc_id", F.explode("hubs").alias("hub")).where("doc_id != hub")
              .select(F.least("doc_id", "hub").alias("a"), F.greatest("doc_id", "hub").alias("b")).distinct())
     side = lambda name: signed.select(F.col("doc_id").alias(name), F.col("samples").alias(f"samples_{name}"))
-    return pairs.join(side("a"), "a").join(side("b"), "b").where(enough_shared("samples_a", "samples_b")).select("a", "b")
+    return pairs.join(side("a"), "a").join(side("b"), "b").where(shared_samples("samples_a", "samples_b") >= LEAST_SHARED).select("a", "b")
 
 
-def unsettled_pairs(signed: DataFrame, classes: DataFrame) -> DataFrame:
-    """Pairs ``(a, b)`` with a band and enough samples in common whose documents are in different ``classes``.
+def unsettled_pairs(signed: DataFrame, classes: DataFrame, tried: DataFrame) -> DataFrame:
+    """Pairs ``(a, b)`` of a band whose documents are in different ``classes``, other than those ``tried``.
 
-    In every band that holds several classes, the members outside its largest one are looked up among all members.  The
-    band is split by the number of comparisons, so that no task holds a large one alone.
+    In every band that holds several classes, each member outside the largest one is looked up among all members and
+    paired with the one that shares most samples with it (ties: the smallest id).  So the pairs grow with the documents
+    and not with the square of a band.  A band is split by the number of comparisons, so that no task holds a large one alone.
     """
     members = (signed.select("doc_id", F.explode(band_keys()).alias("band")).join(classes, "doc_id", "left")
                .select("band", "doc_id", F.coalesce("class_id", "doc_id").alias("class_id")))
@@ -154,8 +156,12 @@ def unsettled_pairs(signed: DataFrame, classes: DataFrame) -> DataFrame:
         F.col(column).alias(f"{column}_{name}") for column in ("doc_id", "class_id", "samples")])
     asked = side(rows.where("class_id != main"), F.explode(F.sequence(F.lit(0), F.col("parts") - 1)), "a")
     stored = side(rows, F.pmod(F.xxhash64("doc_id"), F.col("parts")).cast("int"), "b")
-    return (asked.join(stored, ["band", "part"]).where("class_id_a != class_id_b").where(enough_shared("samples_a", "samples_b"))
-            .select(F.least("doc_id_a", "doc_id_b").alias("a"), F.greatest("doc_id_a", "doc_id_b").alias("b")).distinct())
+    near = (asked.join(stored, ["band", "part"]).where("class_id_a != class_id_b")
+            .select("band", F.col("doc_id_a").alias("doc_id"), F.col("doc_id_b").alias("other"),
+                    F.least("doc_id_a", "doc_id_b").alias("a"), F.greatest("doc_id_a", "doc_id_b").alias("b"),
+                    shared_samples("samples_a", "samples_b").alias("shared")).where(F.col("shared") >= LEAST_SHARED))
+    best = near.join(tried, ["a", "b"], "left_anti").groupBy("band", "doc_id").agg(F.max(F.struct("shared", -F.col("other"), "a", "b")).alias("best"))
+    return best.select("best.a", "best.b").distinct()
 
 
 def similar_pairs(pairs: DataFrame, docs: DataFrame, rarity: np.ndarray, similarity: float = SIMILARITY) -> DataFrame:
@@ -220,7 +226,7 @@ def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY) -> DataFram
     signed = cut_lineage(signatures(named, rarity).join(copies, "doc_id", "left_anti").dropDuplicates(["doc_id"]))
     tried = cut_lineage(hub_pairs(signed))
     classes = components(similar_pairs(tried, named, rarity, similarity))
-    rest = cut_lineage(unsettled_pairs(signed, classes).join(tried, ["a", "b"], "left_anti"))
+    rest = cut_lineage(unsettled_pairs(signed, classes, tried))
     ids = rest.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
     asked = ids.count()
     if asked:
