@@ -4,14 +4,15 @@ A text is a weighted set of runs of five words.  A run weighs as often as it occ
 between 1 and 2.  Improved consistent weighted sampling draws from each set samples that two sets share with a chance of
 their weighted Jaccard similarity.  Documents that share all samples of a band are candidates, and the exact similarity of
 the texts decides.  Each is first compared with a few hubs of its band, which gathers large groups of copies in a few
-comparisons for each document.  Then each member outside its band's largest class is compared with the member of another
-class that shares most samples with it, which finds links between documents that are both far from the hubs.
+comparisons for each document.  Where that leaves a band with several classes, its documents are compared with the hubs of
+smaller groups, those that share two bands, which finds links between documents that are both far from the first hubs.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import reduce
+from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
@@ -31,8 +32,6 @@ LEAST_SHARED = 15
 #: Word frequencies are counted in this many places, whatever the vocabulary.
 FREQUENCY_PLACES = 1 << 16
 _DRAWS = 1 << 14
-#: Comparisons of samples in one part of a band; larger bands are split.
-PART_PAIRS = 20_000_000
 #: Up to so many ids are sent to all tasks to pick out their texts; more are joined.
 BROADCAST_IDS = 1_000_000
 
@@ -122,46 +121,39 @@ def shared_samples(left: str, right: str) -> Column:
     return reduce(lambda total, i: total + (F.get(left, F.lit(i)) == F.get(right, F.lit(i))).cast("int"), range(SAMPLES), F.lit(0))
 
 
-def hub_pairs(signed: DataFrame) -> DataFrame:
-    """Pairs ``(a, b)`` of documents with a band in common, each document only with the band's hubs.
+def finer_keys() -> Column:
+    """A hash of every two bands of a signature."""
+    keys = band_keys()
+    return F.array(*[F.xxhash64(keys[i], keys[j]) for i, j in combinations(range(BANDS), 2)])
 
-    The hubs are the smallest id and the first and last ids by a hash, so their number doesn't grow with the band.
+
+def hub_pairs(signed: DataFrame, keys: Column) -> DataFrame:
+    """Pairs ``(a, b)`` of documents of different ``class_id`` with a key in common, each document only with the key's hubs.
+
+    The hubs are the smallest id and the first and last ids by a hash, so their number doesn't grow with the group.
     """
-    members = signed.select("doc_id", F.explode(band_keys()).alias("band"))
-    order = F.xxhash64("doc_id")
-    hubs = (members.groupBy("band").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high"),
-                                        F.min(F.struct(order, "doc_id")).alias("first"), F.max(F.struct(order, "doc_id")).alias("last"))
-            .where("low < high").select("band", F.array_distinct(F.array("low", "first.doc_id", "last.doc_id")).alias("hubs")))
-    pairs = (members.join(hubs, "band").select("doc_id", F.explode("hubs").alias("hub")).where("doc_id != hub")
-             .select(F.least("doc_id", "hub").alias("a"), F.greatest("doc_id", "hub").alias("b")).distinct())
+    members = signed.select("doc_id", "class_id", F.explode(keys).alias("key"))
+    order, member = F.xxhash64("doc_id"), F.struct("doc_id", "class_id")
+    hubs = (members.groupBy("key").agg(F.min("class_id").alias("low"), F.max("class_id").alias("high"), F.min(member).alias("least"),
+                                       F.min(F.struct(order, member.alias("hub"))).alias("first"),
+                                       F.max(F.struct(order, member.alias("hub"))).alias("last"))
+            .where("low < high").select("key", F.array_distinct(F.array("least", "first.hub", "last.hub")).alias("hubs")))
+    pairs = (members.join(hubs, "key").select("doc_id", "class_id", F.explode("hubs").alias("hub")).where("class_id != hub.class_id")
+             .select(F.least("doc_id", "hub.doc_id").alias("a"), F.greatest("doc_id", "hub.doc_id").alias("b")).distinct())
     side = lambda name: signed.select(F.col("doc_id").alias(name), F.col("samples").alias(f"samples_{name}"))
     return pairs.join(side("a"), "a").join(side("b"), "b").where(shared_samples("samples_a", "samples_b") >= LEAST_SHARED).select("a", "b")
 
 
-def unsettled_pairs(signed: DataFrame, classes: DataFrame, tried: DataFrame) -> DataFrame:
-    """Pairs ``(a, b)`` of a band whose documents are in different ``classes``, other than those ``tried``.
+def unsettled_pairs(signed: DataFrame, tried: DataFrame) -> DataFrame:
+    """Further pairs ``(a, b)``, other than those ``tried``, from bands whose documents are in different classes.
 
-    In every band that holds several classes, each member outside the largest one is looked up among all members and
-    paired with the one that shares most samples with it (ties: the smallest id).  So the pairs grow with the documents
-    and not with the square of a band.  A band is split by the number of comparisons, so that no task holds a large one alone.
+    Their documents are grouped anew by every two bands that they share.  These groups are smaller and more alike, and
+    have hubs of their own, so the comparisons still grow with the documents and not with the square of a group.
     """
-    members = (signed.select("doc_id", F.explode(band_keys()).alias("band")).join(classes, "doc_id", "left")
-               .select("band", "doc_id", F.coalesce("class_id", "doc_id").alias("class_id")))
-    mixed = (members.groupBy("band", "class_id").agg(F.count("*").alias("n"))
-             .groupBy("band").agg(F.sum("n").alias("n"), F.max(F.struct("n", "class_id")).alias("main")).where("n > main.n")
-             .select("band", F.col("main.class_id").alias("main"),
-                     F.ceil((F.col("n") - F.col("main.n")) * F.col("n") / PART_PAIRS).cast("int").alias("parts")))
-    rows = members.join(mixed, "band").join(signed, "doc_id")
-    side = lambda rows, part, name: rows.select("band", part.alias("part"), *[
-        F.col(column).alias(f"{column}_{name}") for column in ("doc_id", "class_id", "samples")])
-    asked = side(rows.where("class_id != main"), F.explode(F.sequence(F.lit(0), F.col("parts") - 1)), "a")
-    stored = side(rows, F.pmod(F.xxhash64("doc_id"), F.col("parts")).cast("int"), "b")
-    near = (asked.join(stored, ["band", "part"]).where("class_id_a != class_id_b")
-            .select("band", F.col("doc_id_a").alias("doc_id"), F.col("doc_id_b").alias("other"),
-                    F.least("doc_id_a", "doc_id_b").alias("a"), F.greatest("doc_id_a", "doc_id_b").alias("b"),
-                    shared_samples("samples_a", "samples_b").alias("shared")).where(F.col("shared") >= LEAST_SHARED))
-    best = near.join(tried, ["a", "b"], "left_anti").groupBy("band", "doc_id").agg(F.max(F.struct("shared", -F.col("other"), "a", "b")).alias("best"))
-    return best.select("best.a", "best.b").distinct()
+    members = signed.select("doc_id", "class_id", F.explode(band_keys()).alias("band"))
+    mixed = members.groupBy("band").agg(F.min("class_id").alias("low"), F.max("class_id").alias("high")).where("low < high").select("band")
+    unsettled = members.join(mixed, "band").select("doc_id").distinct()
+    return hub_pairs(cut_lineage(signed.join(unsettled, "doc_id")), finer_keys()).join(tried, ["a", "b"], "left_anti")
 
 
 def similar_pairs(pairs: DataFrame, docs: DataFrame, rarity: np.ndarray, similarity: float = SIMILARITY) -> DataFrame:
@@ -224,9 +216,10 @@ def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY) -> DataFram
     texts = docs.count()
     rarity = rarities(word_frequencies(docs), texts)
     signed = cut_lineage(signatures(named, rarity).join(copies, "doc_id", "left_anti").dropDuplicates(["doc_id"]))
-    tried = cut_lineage(hub_pairs(signed))
+    tried = cut_lineage(hub_pairs(signed.withColumn("class_id", F.col("doc_id")), band_keys()))
     classes = components(similar_pairs(tried, named, rarity, similarity))
-    rest = cut_lineage(unsettled_pairs(signed, classes, tried))
+    labelled = signed.join(classes, "doc_id", "left").withColumn("class_id", F.coalesce("class_id", "doc_id"))
+    rest = cut_lineage(unsettled_pairs(labelled, tried))
     ids = rest.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
     asked = ids.count()
     if asked:
