@@ -136,9 +136,12 @@ def run_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def validate_holdout(spark: SparkSession, tables_dir: str, cfg: ModelConfig = PRODUCTION, k: int = 7,
-                     min_days: int = 37) -> DataFrame:
-    """Score the seasonal model on each long series' last k clean days against persistence."""
-    entries, markets = _t(spark, tables_dir)
+                     min_days: int = 37, store: TableStore | None = None, run_ts: dt.datetime = RUN_TS_DEFAULT) -> DataFrame:
+    """Score the seasonal model on each long series' last k clean days against persistence.
+
+    With a store, its entries are scored and the scores are added to its table ``holdout_metrics`` under ``run_ts``.
+    """
+    entries, markets = _t(spark, tables_dir, store)
     clean = H.holdout_split(H.clean_history(entries, markets), k)
     sizes = clean.groupBy(*SERIES).count().filter(F.col("count") >= min_days).select(*SERIES)
     clean = clean.join(sizes, SERIES, "left_semi")
@@ -150,7 +153,11 @@ def validate_holdout(spark: SparkSession, tables_dir: str, cfg: ModelConfig = PR
     pairs = (pred.filter(F.col("error").isNull()).join(test.select(*SERIES, "step", F.col("y").alias("actual")),
                                                        [*SERIES, "step"])
              .join(base, SERIES))
-    return E.holdout_metrics(pairs.withColumn("predicted", F.col("yhat")), SERIES)
+    scores = E.holdout_metrics(pairs.withColumn("predicted", F.col("yhat")), SERIES)
+    if store is not None:
+        scores = cut_lineage(scores)
+        store.append("holdout_metrics", scores.withColumn("run_ts", F.lit(run_ts).cast("timestamp_ntz")))
+    return scores
 
 
 # -- variants --------------------------------------------------------------------

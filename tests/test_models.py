@@ -95,6 +95,17 @@ def test_forecast_batch_publishes_to_store(spark, sf0001):
     assert store.read("forecasts").count() == rows.count()
 
 
+def test_holdout_scores_are_stored_for_each_run(spark, sf001):
+    store = TableStore(spark, tempfile.mkdtemp(prefix="pricewise-store-"), seed_dir=sf001)
+    runs = [dt.datetime(2026, 1, day) for day in (1, 2)]
+    scores = [M.validate_holdout(spark, sf001, store=store, run_ts=run) for run in runs]
+    stored = store.read("holdout_metrics")
+    assert scores[0].count() > 0
+    for run, rows in zip(runs, scores):
+        kept = stored.where(F.col("run_ts") == F.lit(run).cast("timestamp_ntz")).drop("run_ts")
+        assert sorted(map(str, kept.collect())) == sorted(map(str, rows.collect()))
+
+
 def test_saturating_variants_clamped(spark, sf001):
     out = M.logistic_forecast(spark, sf001)
     assert out.count() % 7 == 0
