@@ -4,15 +4,14 @@ A text is a weighted set of runs of five words.  A run weighs as often as it occ
 between 1 and 2.  Improved consistent weighted sampling draws from each set samples that two sets share with a chance of
 their weighted Jaccard similarity.  Documents that share all samples of a band are candidates, and the exact similarity of
 the texts decides.  Each is first compared with a few hubs of its band, which gathers large groups of copies in a few
-comparisons for each document.  Where that leaves a band with several classes, its documents are compared with the hubs of
-smaller groups, those that share two bands, which finds links between documents that are both far from the first hubs.
+comparisons for each document.  Where that leaves a band with several classes, all its pairs of documents of different
+classes are compared, which finds the links between documents that are both far from the hubs.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import reduce
-from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
@@ -32,6 +31,9 @@ LEAST_SHARED = 15
 #: Word frequencies are counted in this many places, whatever the vocabulary.
 FREQUENCY_PLACES = 1 << 16
 _DRAWS = 1 << 14
+#: Bands of more members, and texts of more characters in all, are split into blocks, and each task compares two blocks.
+BLOCK_MEMBERS = 4096
+BLOCK_CHARACTERS = 16_000_000
 #: Up to so many ids are sent to all tasks to pick out their texts; more are joined.
 BROADCAST_IDS = 1_000_000
 
@@ -121,39 +123,119 @@ def shared_samples(left: str, right: str) -> Column:
     return reduce(lambda total, i: total + (F.get(left, F.lit(i)) == F.get(right, F.lit(i))).cast("int"), range(SAMPLES), F.lit(0))
 
 
-def finer_keys() -> Column:
-    """A hash of every two bands of a signature."""
-    keys = band_keys()
-    return F.array(*[F.xxhash64(keys[i], keys[j]) for i, j in combinations(range(BANDS), 2)])
+def hub_pairs(signed: DataFrame) -> DataFrame:
+    """Pairs ``(a, b)`` of documents with a band in common, each document only with the band's hubs.
 
-
-def hub_pairs(signed: DataFrame, keys: Column) -> DataFrame:
-    """Pairs ``(a, b)`` of documents of different ``class_id`` with a key in common, each document only with the key's hubs.
-
-    The hubs are the smallest id and the first and last ids by a hash, so their number doesn't grow with the group.
+    The hubs are the smallest id and the first and last ids by a hash, so their number doesn't grow with the band.
     """
-    members = signed.select("doc_id", "class_id", F.explode(keys).alias("key"))
-    order, member = F.xxhash64("doc_id"), F.struct("doc_id", "class_id")
-    hubs = (members.groupBy("key").agg(F.min("class_id").alias("low"), F.max("class_id").alias("high"), F.min(member).alias("least"),
-                                       F.min(F.struct(order, member.alias("hub"))).alias("first"),
-                                       F.max(F.struct(order, member.alias("hub"))).alias("last"))
-            .where("low < high").select("key", F.array_distinct(F.array("least", "first.hub", "last.hub")).alias("hubs")))
-    pairs = (members.join(hubs, "key").select("doc_id", "class_id", F.explode("hubs").alias("hub")).where("class_id != hub.class_id")
-             .select(F.least("doc_id", "hub.doc_id").alias("a"), F.greatest("doc_id", "hub.doc_id").alias("b")).distinct())
+    members = signed.select("doc_id", F.explode(band_keys()).alias("band"))
+    order = F.xxhash64("doc_id")
+    hubs = (members.groupBy("band").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high"),
+                                        F.min(F.struct(order, "doc_id")).alias("first"), F.max(F.struct(order, "doc_id")).alias("last"))
+            .where("low < high").select("band", F.array_distinct(F.array("low", "first.doc_id", "last.doc_id")).alias("hubs")))
+    pairs = (members.join(hubs, "band").select("doc_id", F.explode("hubs").alias("hub")).where("doc_id != hub")
+             .select(F.least("doc_id", "hub").alias("a"), F.greatest("doc_id", "hub").alias("b")).distinct())
     side = lambda name: signed.select(F.col("doc_id").alias(name), F.col("samples").alias(f"samples_{name}"))
     return pairs.join(side("a"), "a").join(side("b"), "b").where(shared_samples("samples_a", "samples_b") >= LEAST_SHARED).select("a", "b")
 
 
 def unsettled_pairs(signed: DataFrame, tried: DataFrame) -> DataFrame:
-    """Further pairs ``(a, b)``, other than those ``tried``, from bands whose documents are in different classes.
+    """All pairs ``(a, b)``, other than those ``tried``, of different ``class_id`` with a band and enough samples in common.
 
-    Their documents are grouped anew by every two bands that they share.  These groups are smaller and more alike, and
-    have hubs of their own, so the comparisons still grow with the documents and not with the square of a group.
+    Every band that holds several classes is compared completely, except for its largest class with itself.  A large band
+    is split into blocks, so that no task holds it alone.  A pair is given by the first band that it shares.
+    """
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            members = batch.column("members")
+            bounds = np.concatenate([[0], np.cumsum(members.value_lengths().to_numpy())])
+            ids, classes, blocks, samples = members.flatten().flatten()
+            ids, classes, blocks = (x.to_numpy() for x in (ids, classes, blocks))
+            samples = samples.flatten().to_numpy().reshape(-1, SAMPLES)
+            crossed = batch.column("low").to_numpy() < batch.column("high").to_numpy()
+            for i, at in enumerate(batch.column("at").to_numpy()):
+                own = slice(bounds[i], bounds[i + 1])
+                names, kinds, sides, signs = ids[own], classes[own], blocks[own], samples[own]
+                step = max(1, 4_000_000 // (len(names) * SAMPLES))
+                for low in range(0, len(names), step):
+                    part = slice(low, low + step)
+                    wanted = (names[part, None] < names) & (kinds[part, None] != kinds)
+                    if crossed[i]:
+                        wanted &= sides[part, None] != sides
+                    wanted &= np.count_nonzero(signs[part, None] == signs, axis=2) >= LEAST_SHARED
+                    a, b = np.nonzero(wanted)
+                    a += low
+                    same = (signs[a] == signs[b]).reshape(-1, BANDS, ROWS).all(axis=2)
+                    first = same.argmax(axis=1) == at
+                    yield pa.RecordBatch.from_arrays([pa.array(names[a[first]]), pa.array(names[b[first]])], ["a", "b"])
+
+    members = signed.select("doc_id", "class_id", "samples", F.posexplode(band_keys()).alias("at", "band"))
+    blocks = lambda n: F.ceil(n / BLOCK_MEMBERS).cast("int")
+    mixed = (members.groupBy("band", "class_id").agg(F.count("*").alias("n"))
+             .groupBy("band").agg(F.sum("n").alias("n"), F.max(F.struct("n", "class_id")).alias("main")).where("n > main.n")
+             .select("band", F.when(F.col("n") > BLOCK_MEMBERS, F.col("main.class_id")).alias("main"),
+                     F.when(F.col("n") > BLOCK_MEMBERS, blocks(F.col("n") - F.col("main.n"))).otherwise(1).alias("others"),
+                     F.when(F.col("n") > BLOCK_MEMBERS, blocks(F.col("main.n"))).otherwise(0).alias("mains")))
+    in_main, order = F.coalesce(F.col("class_id") == F.col("main"), F.lit(False)), F.xxhash64("doc_id")
+    rows = (members.join(mixed, "band")
+            .withColumn("block", F.when(in_main, F.col("others") + F.pmod(order, "mains")).otherwise(F.pmod(order, "others")).cast("int"))
+            .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("others") + F.when(in_main, 0).otherwise(F.col("mains")) - 1))))
+    groups = (rows.groupBy("band", "at", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"))
+              .agg(F.collect_list(F.struct("doc_id", "class_id", "block", "samples")).alias("members")))
+    return groups.select("at", "low", "high", "members").mapInArrow(compare, "a long, b long").join(tried, ["a", "b"], "left_anti")
+
+
+def connecting_links(pairs: DataFrame, docs: DataFrame, rarity: np.ndarray, similarity: float = SIMILARITY) -> DataFrame:
+    """Links ``(a, b)`` among the pairs that connect the same documents as all pairs of at least this similarity do.
+
+    ``docs`` has ``doc_id``, ``text`` and the ``class_id`` known so far.  Texts are dealt into blocks and every two blocks
+    meet in a task, which reads each text once for all its pairs.  Documents with many pairs come first, and pairs that
+    links have connected meanwhile are not compared again.
     """
-    members = signed.select("doc_id", "class_id", F.explode(band_keys()).alias("band"))
-    mixed = members.groupBy("band").agg(F.min("class_id").alias("low"), F.max("class_id").alias("high")).where("low < high").select("band")
-    unsettled = members.join(mixed, "band").select("doc_id").distinct()
-    return hub_pairs(cut_lineage(signed.join(unsettled, "doc_id")), finer_keys()).join(tried, ["a", "b"], "left_anti")
+    def compare(pairs: pa.Table, texts: pa.Table) -> pa.Table:
+        texts = texts.sort_by("doc_id")
+        ids = texts["doc_id"].to_numpy()
+        _, classes = np.unique(texts["class_id"].to_numpy(), return_inverse=True)
+        hashes, weights, sizes = [np.zeros(0, np.uint64)], [np.zeros(0)], np.zeros(len(ids), np.int64)
+        for words in word_slices(texts["text"].combine_chunks()):
+            owners, own_hashes, own_weights = weighted_shingles(words, rarity)
+            sizes[words.rows.start:words.rows.stop] = np.bincount(owners, minlength=len(words.rows))
+            hashes.append(own_hashes)
+            weights.append(own_weights)
+        _, runs = np.unique(np.concatenate(hashes), return_inverse=True)
+        weights, starts = np.concatenate(weights), np.cumsum(sizes) - sizes
+        totals = np.bincount(np.repeat(np.arange(len(ids)), sizes), weights, len(ids))
+        dense = np.zeros(len(weights))
+        a, b = (np.searchsorted(ids, pairs[name].to_numpy()) for name in ("a", "b"))
+        rank = np.empty(len(ids), np.int64)
+        rank[np.argsort(-np.bincount(np.concatenate([a, b]), minlength=len(ids)), kind="stable")] = np.arange(len(ids))
+        first, second = np.where(rank[a] < rank[b], (a, b), (b, a))
+        order = np.argsort(rank[first], kind="stable")
+        first, second = first[order], second[order]
+        found = [np.zeros((2, 0), np.int64)]
+        for others in np.split(np.arange(len(first)), np.flatnonzero(np.diff(first)) + 1):
+            one, others = first[others[0]], second[others]
+            others = others[classes[others] != classes[one]]
+            if not len(others):
+                continue
+            own = slice(starts[one], starts[one] + sizes[one])
+            dense[runs[own]] = weights[own]
+            ends = np.cumsum(sizes[others])
+            places = np.arange(ends[-1]) + np.repeat(starts[others] - ends + sizes[others], sizes[others])
+            common = np.add.reduceat(np.minimum(dense[runs[places]], weights[places]), ends - sizes[others])
+            dense[runs[own]] = 0
+            near = others[common >= similarity * (totals[one] + totals[others] - common)]
+            classes[np.isin(classes, classes[near])] = classes[one]
+            found.append(np.stack([np.full(len(near), one), near]))
+        links = ids[np.concatenate(found, axis=1)]
+        return pa.table({"a": links.min(axis=0), "b": links.max(axis=0)})
+
+    characters = docs.agg(F.sum(F.length("text"))).first()[0] or 0
+    block = lambda name: F.pmod(F.xxhash64(name), F.lit(characters // BLOCK_CHARACTERS + 1))
+    dealt = pairs.select("a", "b", F.least(block("a"), block("b")).alias("low"), F.greatest(block("a"), block("b")).alias("high"))
+    used = dealt.select("low", "high", F.explode(F.array("a", "b")).alias("doc_id")).distinct()
+    texts = used.join(docs, "doc_id").select(*[F.col(name).alias(name) for name in ("doc_id", "class_id", "text", "low", "high")])
+    return dealt.groupBy("low", "high").cogroup(texts.groupBy("low", "high")).applyInArrow(compare, "a long, b long")
 
 
 def similar_pairs(pairs: DataFrame, docs: DataFrame, rarity: np.ndarray, similarity: float = SIMILARITY) -> DataFrame:
@@ -216,16 +298,17 @@ def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY) -> DataFram
     texts = docs.count()
     rarity = rarities(word_frequencies(docs), texts)
     signed = cut_lineage(signatures(named, rarity).join(copies, "doc_id", "left_anti").dropDuplicates(["doc_id"]))
-    tried = cut_lineage(hub_pairs(signed.withColumn("class_id", F.col("doc_id")), band_keys()))
+    tried = cut_lineage(hub_pairs(signed))
     classes = components(similar_pairs(tried, named, rarity, similarity))
     labelled = signed.join(classes, "doc_id", "left").withColumn("class_id", F.coalesce("class_id", "doc_id"))
     rest = cut_lineage(unsettled_pairs(labelled, tried))
     ids = rest.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
     asked = ids.count()
     if asked:
-        texts = named.join(F.broadcast(ids) if asked <= BROADCAST_IDS else ids, "doc_id", "left_semi")
+        ids = ids.join(labelled.select("doc_id", "class_id"), "doc_id")
+        texts = named.dropDuplicates(["doc_id"]).join(F.broadcast(ids) if asked <= BROADCAST_IDS else ids, "doc_id")
         stars = classes.where("class_id < doc_id").select(F.col("class_id").alias("a"), F.col("doc_id").alias("b"))
-        classes = components(stars.unionByName(similar_pairs(rest, texts, rarity, similarity)))
+        classes = components(stars.unionByName(connecting_links(rest, texts, rarity, similarity)))
 
     own = docs.select("doc_id").join(copies, "doc_id", "left").withColumn("first", F.coalesce("first", "doc_id"))
     return (own.join(classes.withColumnRenamed("doc_id", "first"), "first", "left")
