@@ -68,8 +68,10 @@ def repeated_spans(edges: DataFrame, window: int) -> DataFrame:
     """Spans ``(doc_id, start, stop)`` whose every edge also lies in a document with a smaller id.
 
     ``edges`` has a row ``(edge, doc_id, place)`` for each coordinate.  An edge's fingerprints ``here`` and ``next``
-    stand for the set of its coordinates and for that set moved by one word.
+    stand for the set of its coordinates and for that set moved by one word.  Repeated rows count once, as two equal
+    coordinates would cancel each other out of a fingerprint.
     """
+    edges = edges.select("edge", "doc_id", "place").distinct()
     shared = (edges.groupBy("edge")
               .agg(F.min(F.struct("doc_id", "place")).alias("source"), F.max("doc_id").alias("last"),
                    F.bit_xor(F.xxhash64("doc_id", "place")).alias("here"),
