@@ -91,11 +91,13 @@ def nearest(queries: DataFrame, vectors: DataFrame, k: int = 20, recall: float =
     usable, asked = usable_vectors(vectors), usable_vectors(queries)
     squared = F.aggregate("embedding", F.lit(0.0), lambda total, x: total + x * x)
     most = usable.groupBy(F.size("embedding").alias("length")).agg(
-        F.count("*").alias("rows"), F.sqrt(F.max(squared)).alias("longest")).orderBy(F.desc("rows"), "length").first()
+        F.count_distinct("vec_id").alias("rows"), F.sqrt(F.max(squared)).alias("longest")).orderBy(F.desc("rows"), "length").first()
     if most is None:
         return empty
     usable, asked = (x.where(F.size("embedding") == most["length"]) for x in (usable, asked))
-    sample = _matrix(usable.orderBy(F.xxhash64("vec_id"), "vec_id").limit(sample_rows).select("embedding").toArrow()["embedding"])
+    chosen = usable.select("vec_id").distinct().orderBy(F.xxhash64("vec_id"), "vec_id").limit(sample_rows)
+    sampled = usable.join(F.broadcast(chosen), "vec_id", "left_semi").groupBy("vec_id").agg(F.min("embedding").alias("embedding"))
+    sample = _matrix(sampled.orderBy("vec_id").select("embedding").toArrow()["embedding"])
     hashing = Hashing(sample, most["rows"], most["longest"], k, recall)
     cells = CELLS ** hashing.directions
     shelves = max(1, min(cells, most["rows"] // SHELF_ROWS))
@@ -152,10 +154,13 @@ def nearest(queries: DataFrame, vectors: DataFrame, k: int = 20, recall: float =
                     open_cells[lists[i]] = True
                     found = np.flatnonzero(open_cells[cell] & (ids != names[i]))
                     if len(found) > k:
-                        least = np.partition(row[found], len(found) - k)[len(found) - k]
+                        # repeated ids stand together and take one place, that of their best row
+                        tops = np.maximum.reduceat(row[found], np.flatnonzero(np.diff(ids[found], prepend=ids[found[0]] - 1)))
+                        least = np.partition(tops, max(0, len(tops) - k))[max(0, len(tops) - k)]
                         found = found[row[found] >= least - 1e-9 * abs(least)]
                     exact = (matrix[found] * wanted[i]).sum(axis=1)  # the same sum for equal vectors, wherever they stand
-                    best = np.lexsort((ids[found], -exact))[:k]
+                    best = np.lexsort((ids[found], -exact))
+                    best = best[np.sort(np.unique(ids[found][best], return_index=True)[1])[:k]]
                     out["query_id"].append(np.full(len(best), names[i]))
                     out["vec_id"].append(ids[found][best])
                     out["score"].append(exact[best])
