@@ -70,7 +70,7 @@ def find_licenses(docs: DataFrame, phrases: dict[str, str] = PHRASES, notices: l
              .agg(F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), F.col("j"))).alias("found")))
     literal = votes.where("literal and bit_count(found) = pairs").withColumn("share", F.lit(1.0))
     near = Window.partitionBy(*key).orderBy("start").rangeBetween(-REACH, REACH)
-    merged = (votes.where("not literal and bit_count(found) > 1")
+    merged = (votes.where("not literal")
               .withColumn("share", F.bit_count(F.bit_or("found").over(near)) / F.col("pairs")).where(F.col("share") >= min_share))
     return literal.unionByName(merged).select("doc_id", "row_key", "label", "literal", "start", "share")
 
