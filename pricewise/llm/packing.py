@@ -7,9 +7,8 @@ packed on its own by vector best-fit: largest pieces first, each into the open s
 
 from __future__ import annotations
 
-import functools
 import os
-import re
+import zlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -17,116 +16,49 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from pricewise.session import ship_package
+from pricewise.llm.token_ids import document_ids, text_slices
+from pricewise.session import scratch_path, ship_package
 
 SEQUENCE_TOKENS = 4096
 END_OF_DOCUMENT = 1
 GROUP_PIECES = 8192
-CACHED_WORDS = 800_000
 #: Weights of free tokens, free document places and free attention cost, each as a share of its capacity.
 WEIGHTS = (1.0, 0.05, 0.05)
 
 
-def token_pieces(docs: DataFrame, tokenizer_file: str, end_id: int = END_OF_DOCUMENT, most: int = SEQUENCE_TOKENS) -> DataFrame:
+def token_pieces(docs: DataFrame, tokenizer_file: str, end_id: int = END_OF_DOCUMENT, most: int = SEQUENCE_TOKENS,
+                 keep_ids: bool = True) -> DataFrame:
     """The token ids of every ``text`` and ``end_id``, cut after each ``most`` tokens.
 
-    Returns ``doc_id, piece, start, length, ids``; ``ids`` holds little-endian unsigned 32-bit numbers.  The tokenizer must
-    treat words between white space independently.  Null and empty texts consist of ``end_id`` alone; equal rows give
-    equal pieces.
+    Returns ``doc_id, piece, start, length, ids_crc32`` and, with ``keep_ids``, ``ids``: little-endian unsigned 32-bit
+    numbers, of which ``ids_crc32`` is the checksum.  Null and empty texts consist of ``end_id`` alone; equal rows give equal
+    pieces.
     """
     ship_package(docs.sparkSession)
-    return docs.select("doc_id", "text").mapInArrow(
-        _tokenize(tokenizer_file, end_id, most), "doc_id long, piece int, start long, length long, ids binary")
-
-
-class WordCodes:
-    """Token ids of words as little-endian bytes, each word encoded once until ``CACHED_WORDS`` are known."""
-
-    def __init__(self, tokenizer_file: str):
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        from tokenizers import Tokenizer
-
-        self.tokenizer = Tokenizer.from_file(tokenizer_file)
-        self.tokenizer.encode_special_tokens = True
-        vocabulary = self.tokenizer.get_vocab()
-        self.ends_word = np.zeros(max(vocabulary.values()) + 1, dtype=bool)
-        self.ends_word[[code for token, code in vocabulary.items() if token.endswith("</w>")]] = True
-        self.known: dict[str, bytes] = {}
-
-    def learn(self, words: set[str]) -> dict[str, bytes]:
-        """The codes of at least these words."""
-        if len(self.known) > CACHED_WORDS:
-            self.known.clear()
-        new = words.difference(self.known)
-        forms = {word: self.parts(word) for word in new}
-        plain = {part for parts in forms.values() for part in parts}.difference(self.known)
-        letters = [part for part in plain if part.isalpha()]
-        if not self.encode_joined(letters):
-            self.encode_each(letters)
-        self.encode_each([part for part in plain if not part.isalpha()])
-        for word, parts in forms.items():
-            self.known[word] = b"".join([self.known[part] for part in parts])
-        return self.known
-
-    @staticmethod
-    def parts(word: str) -> tuple[str, ...]:
-        """Pieces that the tokenizer separates anyway, in the case that it gives them; other spellings share them."""
-        tail = word[-1:] if word[-1:] in (",", ".") and word[:-1].isalpha() else ""
-        stem = word[:-1] if tail else word
-        return (stem.lower() if stem.isascii() else stem, *tail)
-
-    def encode_joined(self, words: list[str]) -> bool:
-        """Encode words of letters as one text, in half the time; False if the tokenizer sees other words in it."""
-        ids = np.array(self.tokenizer.encode_batch_fast([" ".join(words)], add_special_tokens=False)[0].ids, dtype="<u4")
-        stops = np.flatnonzero(self.ends_word[ids]) + 1
-        if len(stops) != len(words):
-            return False
-        data = ids.tobytes()
-        self.known.update(zip(words, [data[4 * a:4 * b] for a, b in zip([0, *stops.tolist()], stops.tolist())]))
-        return True
-
-    def encode_each(self, words: list[str]) -> None:
-        for word, code in zip(words, self.tokenizer.encode_batch_fast(words, add_special_tokens=False)):
-            self.known[word] = np.array(code.ids, dtype="<u4").tobytes()
-
-
-@functools.lru_cache(maxsize=1)
-def word_codes(tokenizer_file: str) -> WordCodes:
-    """One cache for all tasks of a Python worker."""
-    return WordCodes(tokenizer_file)
-
-
-def white_space_words(text: str) -> list[str]:
-    """A text cut at white space as the tokenizer knows it; Python also cuts at four control characters."""
-    if any(c in text for c in "\x1c\x1d\x1e\x1f"):
-        return [word for word in re.split(r"[ \t\n\v\f\r]+", text) if word]
-    return text.split()
-
-
-def _tokenize(tokenizer_file: str, end_id: int, most: int):
-    def tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        from pricewise.llm.packing import word_codes  # the worker's own module holds the cache
-
-        codes = word_codes(tokenizer_file)
-        end = np.array([end_id], dtype="<u4").tobytes()
+    columns = "doc_id long, piece int, start long, length long, ids_crc32 long" + (", ids binary" if keep_ids else "")
+    return docs.select("doc_id", "text").mapInArrow(_cut(tokenizer_file, end_id, most, keep_ids), columns)
+
+
+def _cut(tokenizer_file: str, end_id: int, most: int, keep_ids: bool):
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for at in range(0, len(batch), 512):
-                part = batch.slice(at, 512)
-                texts = [white_space_words(text or "") for text in part.column("text").to_pylist()]
-                known = codes.learn(set().union(*texts))
-                rows = {"doc_id": [], "piece": [], "start": [], "length": [], "ids": []}
-                for doc_id, words in zip(part.column("doc_id").to_pylist(), texts):
-                    ids = b"".join([known[word] for word in words]) + end
-                    for piece, start in enumerate(range(0, len(ids), 4 * most)):
-                        own = ids[start:start + 4 * most]
-                        for name, value in zip(rows, (doc_id, piece, start // 4, len(own) // 4, own)):
-                            rows[name].append(value)
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(rows["doc_id"], pa.int64()), pa.array(rows["piece"], pa.int32()), pa.array(rows["start"], pa.int64()),
-                     pa.array(rows["length"], pa.int64()), pa.array(rows["ids"], pa.binary())], list(rows))
-    return tokenize
+            for at, texts in text_slices(batch.column("text")):
+                ids, bounds = document_ids(texts, tokenizer_file, end_id)
+                pieces = -(-np.diff(bounds) // most)
+                owner = np.repeat(np.arange(len(pieces)), pieces)
+                piece = np.arange(len(owner)) - (np.cumsum(pieces) - pieces)[owner]
+                begins = bounds[owner] + piece * most
+                lengths = np.minimum(begins + most, bounds[owner + 1]) - begins
+                data = memoryview(ids.astype("<u4").tobytes())
+                own = [data[a:b] for a, b in zip((4 * begins).tolist(), (4 * (begins + lengths)).tolist())]
+                columns = {"doc_id": batch.column("doc_id").slice(at, len(texts)).cast(pa.int64()).take(pa.array(owner)),
+                           "piece": pa.array(piece.astype(np.int32)), "start": pa.array(piece * most), "length": pa.array(lengths),
+                           "ids_crc32": pa.array(list(map(zlib.crc32, own)), pa.int64())}
+                if keep_ids:
+                    columns["ids"] = pa.array(list(map(bytes, own)), pa.binary())
+                yield pa.RecordBatch.from_pydict(columns)
+    return cut
 
 
 def best_fit(lengths: np.ndarray, capacity: np.ndarray, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -150,32 +82,33 @@ def best_fit(lengths: np.ndarray, capacity: np.ndarray, weights: np.ndarray) ->
     return sequence, offset
 
 
-def pack(pieces: DataFrame, expected: int, most_tokens: int = SEQUENCE_TOKENS, most_documents: int | None = None,
+def pack(pieces: DataFrame, most_tokens: int = SEQUENCE_TOKENS, most_documents: int | None = None,
          most_attention: int | None = None, group_pieces: int = GROUP_PIECES) -> DataFrame:
     """Give every piece a ``sequence_id`` and an ``offset`` there, without gaps, within all capacities.
 
-    ``pieces`` has ``doc_id``, ``piece`` and ``length``; its other columns stay.  ``expected`` is about their number, from
-    which the number of groups follows.  ``most_attention`` bounds the sum of squared lengths.  Without bounds of their
-    own, documents and attention cost can't exceed what the tokens allow.
+    ``pieces`` has a ``length``; its other columns stay, but for any ``sequence_id`` and ``offset``.  ``most_attention`` bounds
+    the sum of squared lengths.  Without bounds of their own, documents and attention cost can't exceed what the tokens
+    allow.  The pieces are written to the shared folder once, so that packing handles nothing but their lengths.
     """
-    ship_package(pieces.sparkSession)
+    spark = pieces.sparkSession
+    ship_package(spark)
     capacity = np.array([most_tokens, most_documents or most_tokens, most_attention or most_tokens ** 2], dtype=float)
-    groups = max(1, round(expected / group_pieces))
-    fields = [f for f in pieces.schema if f.name not in ("sequence_id", "offset")]
+    path = scratch_path(spark, "pieces")
+    pieces.select(F.monotonically_increasing_id().alias("number"), F.struct("*").alias("own")).write.parquet(path)
+    stored = spark.read.parquet(path)
+    groups = max(1, round(stored.count() / group_pieces))
 
     def place(rows: pd.DataFrame) -> pd.DataFrame:
-        group = int(rows.pop("packing_group").iloc[0])
         sequence, offset = best_fit(rows["length"].to_numpy(np.int64), capacity, np.array(WEIGHTS))
-        return rows.assign(sequence_id=(group << 32) + sequence, offset=offset)
+        return pd.DataFrame({"number": rows["number"], "sequence_id": rows["packing"] * 2 ** 32 + sequence, "offset": offset})
 
-    schema = T.StructType(fields + [T.StructField("sequence_id", T.LongType()), T.StructField("offset", T.LongType())])
-    return (pieces.select(*[f.name for f in fields], F.pmod(F.xxhash64("doc_id", "piece"), F.lit(groups)).alias("packing_group"))
-            .groupBy("packing_group").applyInPandas(place, schema))
+    placed = (stored.select("number", "own.length", F.pmod(F.xxhash64("number"), F.lit(groups)).alias("packing"))
+              .groupBy("packing").applyInPandas(place, "number long, sequence_id long, offset long"))
+    kept = [F.col(f"own.`{name}`") for name in pieces.columns if name not in ("sequence_id", "offset")]
+    return stored.join(placed, "number").select(*kept, "sequence_id", "offset")
 
 
 def packed_documents(spark: SparkSession, tables_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Every piece of every document with a checksum of its tokens and its place in a training sequence."""
     docs = spark.read.parquet(f"{tables_dir}/documents.parquet")
-    pieces = token_pieces(docs, os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
-    summed = pieces.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"))
-    return pack(summed, docs.count())
+    return pack(token_pieces(docs, os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), keep_ids=False))
