@@ -96,7 +96,7 @@ def resolve_items(names: DataFrame, commodities: DataFrame, unit: str | None = N
     Returns (name -> item_id map, new commodity rows).
     """
     distinct = names.select("item_name").filter(F.col("item_name").isNotNull()).distinct()
-    known = commodities.select(F.col("name").alias("item_name"), F.col("id").alias("item_id"))
+    known = commodities.groupBy(F.col("name").alias("item_name")).agg(F.min("id").alias("item_id"))
     new = distinct.join(known, "item_name", "left_anti")
     new = next_ids(new, commodities, ["item_name"]).select(
         "id", F.col("item_name").alias("name"), F.lit(unit).cast("string").alias("unit"))

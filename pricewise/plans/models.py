@@ -369,7 +369,7 @@ def flag_submission_adaptive(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
     thresholds = adaptive_thresholds(t.price_entries, t.commodities)
     subs = SUB.prepare_submissions(t.submissions)
-    judged = SUB.judge_submissions(subs, SUB.stored_item_moments(t.price_entries, t.commodities), thresholds)
+    judged = SUB.as_submitted(SUB.judge_submissions(subs, SUB.stored_item_moments(t.price_entries, t.commodities), thresholds))
     return judged.join(thresholds.select("item_name", "threshold"), "item_name", "left").select(
         "submission_id", "item_name", "price", F.coalesce("threshold", F.lit(3.0)).alias("threshold"), "status",
         "prior_n", "prior_mean", "prior_std")

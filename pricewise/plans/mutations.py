@@ -11,9 +11,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricewise.operators import mutate as M
+from pricewise.operators import places as PL
 from pricewise.operators import submissions as SUB
+from pricewise.session import cut_lineage
 from pricewise.sources.store import TableStore
-from pricewise.sources.tables import Tables
+from pricewise.sources.tables import SCHEMAS, Tables
 
 
 def _src(spark: SparkSession, tables_dir: str, store: TableStore | None):
@@ -96,48 +98,76 @@ def district_stewards(spark: SparkSession, tables_dir: str, store: TableStore |
     return report
 
 
+def judged_submissions(t) -> DataFrame:
+    """Every distinct submission with its account, verdict and the history that it was judged by."""
+    subs = SUB.prepare_submissions(t.submissions)
+    judged = SUB.as_submitted(SUB.judge_submissions(subs, SUB.stored_item_moments(t.price_entries, t.commodities)))
+    accounts = t.accounts.groupBy("email").agg(F.min(F.struct("id", "role")).alias("account"))
+    return judged.join(accounts, "email", "left").withColumns(
+        {"user_id": F.col("account.id"), "role": F.coalesce("account.role", F.lit("user"))}).drop("account")
+
+
+def new_entries(judged: DataFrame, t) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The price entries of judged submissions, with the names of their items and markets, and new items and markets."""
+    items, new_items = M.resolve_items(judged.select("item_name"), t.commodities)
+    used = F.struct("ts", "submission_id")
+    places = judged.select(F.col("location_name").alias("market"), "district", "state", used.alias("used"))
+    matched, created = PL.match_submitted(places, t.markets)
+    matched = matched.select("at", *[F.col(c).alias(f"given_{c}") for c in PL.PLACE])
+    same = ((F.col("location_name") == F.col("given_market")) & F.col("district").eqNullSafe(F.col("given_district"))
+            & F.col("state").eqNullSafe(F.col("given_state")))
+    rows = judged.join(items, "item_name").join(matched, same).select(
+        "submission_id", "item_id", "at.location_id", "item_name", "at.market", "at.district", "at.state", "user_id", "role", "price",
+        F.coalesce(F.round("distance_miles").try_cast("int"), F.lit(0)).alias("distance_miles"), F.lit(0).alias("votes"), "status",
+        F.col("ts").alias("timestamp"))
+    rows = M.stable_row_ids(rows, t.price_entries, ["submission_id"])
+    return rows.select("submission_id", "id", *[c for c in rows.columns if c not in ("submission_id", "id")]), new_items, PL.as_markets(created)
+
+
 def submit_prices(spark: SparkSession, tables_dir: str, store: TableStore | None = None) -> DataFrame:
     """Judge, store and apply a batch of price submissions.
 
     Report: one row per distinct submission with the verdict and the history
-    moments used.  With a store: new commodities (unit null) and markets are
-    appended, one price entry per submission is appended (votes 0, timestamp
-    ts) and stored forecasts of every approved (item, submitted district) are
+    moments used.  With a store, it also does what ``submit_prices_entries`` does there.
+    """
+    judged = judged_submissions(_src(spark, tables_dir, store))
+    report = ["submission_id", "item_name", "user_id", "role", "price", "status", "prior_n", "prior_mean", "prior_std"]
+    if store is None:
+        return judged.select(*report)
+    judged = cut_lineage(judged)
+    _store_submissions(judged, _src(spark, tables_dir, store), store)
+    return judged.select(*report)
+
+
+def submit_prices_entries(spark: SparkSession, tables_dir: str, store: TableStore | None = None) -> DataFrame:
+    """The price entries that a batch of submissions appends, with the names of their items and markets.
+
+    A null or empty district or state matches any market of the submitted name.  With a store, the entries and new
+    commodities (unit null) and markets are appended, and stored forecasts of every approved (item, submitted district) are
     removed.
     """
     t = _src(spark, tables_dir, store)
-    subs = SUB.prepare_submissions(t.submissions)
-    judged = SUB.judge_submissions(subs, SUB.stored_item_moments(t.price_entries, t.commodities))
-    # judging runs in pandas, which can't tell NaN from null: the price is reported and stored as it was submitted
-    judged = judged.drop("price").join(subs.select("submission_id", "price"), "submission_id")
-    acc = t.accounts.select(F.col("email"), F.col("id").alias("user_id"), F.col("role").alias("_acc_role"))
-    out = judged.join(acc, "email", "left")
-    report = out.select("submission_id", "item_name", "user_id",
-                        F.coalesce("_acc_role", F.lit("user")).alias("role"), "price", "status", "prior_n",
-                        "prior_mean", "prior_std")
-    if store is None:
-        return report
-    item_map, new_items = M.resolve_items(judged.select("item_name"), t.commodities)
-    keys = judged.select(F.col("location_name").alias("market"), "district", "state")
-    market_map, new_markets = M.resolve_markets(keys, t.markets)
-    rows = (out.join(item_map, "item_name", "left")
-            .join(market_map, (out.location_name == market_map.market)
-                  & out.district.eqNullSafe(market_map.district) & out.state.eqNullSafe(market_map.state), "left"))
-    entries = rows.select(
-        "item_id", "location_id", "user_id", F.coalesce("_acc_role", F.lit("user")).alias("role"), "price",
-        F.col("distance_miles").cast("int").alias("distance_miles"), F.lit(0).alias("votes"), "status",
-        F.col("ts").alias("timestamp"), "submission_id")
-    entries = M.stable_row_ids(entries, t.price_entries, ["submission_id"]).select(
-        "id", "item_id", "location_id", "user_id", "role", "price", "distance_miles", "votes", "status", "timestamp")
-    approved_keys = (judged.filter(F.col("status") == "APPROVED").join(item_map, "item_name")
-                     .select("item_id", "district").filter(F.col("district").isNotNull()).distinct())
-    kept_forecasts = t.forecasts.join(approved_keys, ["item_id", "district"], "left_anti")
-    store.replace("submission_report", report)
+    judged = judged_submissions(t)
+    return new_entries(judged, t)[0] if store is None else _store_submissions(cut_lineage(judged), t, store)
+
+
+def approved_keys(judged: DataFrame, items: DataFrame) -> DataFrame:
+    """(item_id, district) of approved submissions; ``items`` has all commodities."""
+    return (judged.where("status = 'APPROVED' AND district IS NOT NULL")
+            .join(items.groupBy(F.col("name").alias("item_name")).agg(F.min("id").alias("item_id")), "item_name")
+            .select("item_id", "district").distinct())
+
+
+def _store_submissions(judged: DataFrame, t, store: TableStore) -> DataFrame:
+    """Write what a judged batch changes; returns its entries."""
+    entries, new_items, new_markets = new_entries(judged, t)
+    entries, new_items, new_markets = cut_lineage(entries), cut_lineage(new_items), cut_lineage(new_markets)
+    stale = approved_keys(judged, t.commodities.unionByName(new_items))
+    store.replace("forecasts", t.forecasts.join(stale, ["item_id", "district"], "left_anti"))
     store.append("commodities", new_items)
     store.append("markets", new_markets)
-    store.append("price_entries", entries)
-    store.replace("forecasts", kept_forecasts)
-    return store.read("submission_report")
+    store.append("price_entries", entries.select(*SCHEMAS["price_entries"].names))
+    return entries
 
 
 VOTE_TOTALS_SQL = """

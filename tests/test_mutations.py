@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from oracle import assert_same, duck
+from pricewise.operators import places as PL
 from pricewise.plans import mutations as P
 from pricewise.sources.store import TableStore
 from pricewise.sources.tables import Tables
@@ -103,6 +104,70 @@ def test_store_writes_votes_and_submissions(spark, sf0001):
     assert store.read("forecasts").count() <= before.forecasts.count()
 
 
+def replay_places(tables_dir):
+    """Resolve the market of each submission one by one: (created?, name, district, state, id or number of the creation)."""
+    con = duck(tables_dir)
+    markets = [(*row, False) for row in con.execute("SELECT name, district, state, id FROM markets ORDER BY id").fetchall()]
+    out = {}
+    for sid, *given in con.execute("SELECT DISTINCT submission_id, location_name, district, state, ts FROM submissions "
+                                   "ORDER BY ts, submission_id").fetchall():
+        name, district, state = given[:3]
+        fits = (m for m in markets if m[0] == name and (not district or m[1] == district) and (not state or m[2] == state))
+        found = next(fits, None)
+        if found is None:
+            found = (name, district, state, len(markets), True)
+            markets.append(found)
+        out[sid] = found
+    return out
+
+
+@pytest.mark.parametrize("which", ["sf0001", "odd"])
+def test_submitted_entries_and_their_markets_equal_a_replay(spark, request, which):
+    tables_dir = request.getfixturevalue(which)
+    store = TableStore(spark, tempfile.mkdtemp(prefix="pricewise-store-"), seed_dir=tables_dir)
+    old = Tables(spark, tables_dir)
+    rows = P.submit_prices_entries(spark, tables_dir, store).collect()
+    places, verdicts = replay_places(tables_dir), replay_submissions(tables_dir)
+    assert len(rows) == len(places) and {r.submission_id for r in rows} == set(places)
+    created = {}
+    for r in rows:
+        name, district, state, number, new = places[r.submission_id]
+        assert (r.market, r.district, r.state) == (name, district, state), r
+        assert (created.setdefault(number, r.location_id) if new else number) == r.location_id
+        assert (r.status, r.item_name) == (verdicts[r.submission_id][0], verdicts[r.submission_id][4])
+    top = max(m.id for m in old.markets.collect())
+    assert len(created) == len(set(created.values())) and all(i > top for i in created.values())
+    given = {r.submission_id: r.distance_miles for r in old.submissions.collect()}
+    assert all(r.distance_miles == (math.floor(abs(d) + 0.5) * (1 if d > 0 else -1) if (d := given[r.submission_id]) else 0) for r in rows)
+    # stored as reported, with the names that the report gives
+    stored = {e.id: e for e in store.read("price_entries").collect()}
+    items, markets = ({m.id: m for m in store.read(name).collect()} for name in ("commodities", "markets"))
+    assert len(stored) == old.price_entries.count() + len(rows) and len(markets) == old.markets.count() + len(created)
+    for r in rows:
+        e = stored[r.id]
+        assert (e.item_id, e.location_id, e.status, e.votes) == (r.item_id, r.location_id, r.status, 0)
+        assert items[e.item_id].name == r.item_name and tuple(markets[e.location_id])[1:] == (r.market, r.district, r.state)
+
+
+def test_places_without_district_or_state(spark):
+    markets = spark.createDataFrame([(5, "A", "d", "s"), (3, "A", "e", "s"), (4, "A", None, "t")], "id long, name string, district string, state string")
+    # made-up submissions: place, then the expected market or the row that creates it
+    cases = [("A", "d", "s", 5), ("A", None, "s", 3), ("A", "", None, 3), ("A", "d", "", 5), ("A", None, "t", 4), ("A", "f", "", "new"),
+             ("A", "f", "u", "new"), ("A", "f", None, "row 5"), ("B", None, "s", "new"), ("B", "x", "s", "new"), ("B", "x", None, "row 9"),
+             ("B", "", "", "row 8"), ("B", None, "s", "row 8"), ("C", "x", "s", "new"), ("C", None, None, "row 13"), ("C", "x", "", "row 13")]
+    uses = spark.createDataFrame([(*c[:3], i) for i, c in enumerate(cases)], "market string, district string, state string, used int")
+    matched, created = PL.match_submitted(uses, markets)
+    at = {(r.market, r.district, r.state): r["at"] for r in matched.collect()}
+    assert len(at) == len({c[:3] for c in cases}) and created.count() == sum(c[3] == "new" for c in cases)
+    for market, district, state, want in cases:
+        found = at[market, district, state]
+        if isinstance(want, int):
+            assert found.location_id == want
+        else:
+            maker = (market, district, state) if want == "new" else cases[int(want[4:])][:3]
+            assert found.location_id > 5 and (found.market, found.district, found.state) == maker
+
+
 def replay_updates(tables_dir):
     """Apply edit actions one by one per entry in (ts, action_id) order."""
     con = duck(tables_dir)
