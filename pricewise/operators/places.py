@@ -77,4 +77,4 @@ def match_exact(uses: DataFrame, markets: DataFrame) -> tuple[DataFrame, DataFra
     created = new_market_ids(found.where("location_id is null"), markets)
     new = created.select(*[F.col(c).alias(f"m_{c}") for c in PLACE], "location_id")
     made = found.where("location_id is null").drop("location_id").join(new, same).select(*PLACE, "location_id", F.col("used").alias("created_by"))
-    return found.where("location_id is not null").select(*PLACE, "location_id", F.lit(None).alias("created_by")).unionByName(made), created
+    return found.where("location_id is not null").select(*PLACE, "location_id", F.when(F.lit(False), F.col("used")).alias("created_by")).unionByName(made), created

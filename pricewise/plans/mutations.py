@@ -18,7 +18,7 @@ from pricewise.sources.store import TableStore
 from pricewise.sources.tables import SCHEMAS, Tables
 
 
-def _src(spark: SparkSession, tables_dir: str, store: TableStore | None):
+def source_tables(spark: SparkSession, tables_dir: str, store: TableStore | None):
     """Read tables from the store when one is given (its latest state), else from the folder."""
     if store is not None:
         class _StoreTables:
@@ -30,7 +30,7 @@ def _src(spark: SparkSession, tables_dir: str, store: TableStore | None):
 
 def apply_votes(spark: SparkSession, tables_dir: str, store: TableStore | None = None) -> DataFrame:
     """Vote totals after a batch of up/down votes; unknown entries are reported, not applied."""
-    t = _src(spark, tables_dir, store)
+    t = source_tables(spark, tables_dir, store)
     report, new_entries, missing = M.apply_votes(t.vote_events, t.price_entries)
     if store is not None:
         store.replace("price_entries", new_entries)
@@ -40,7 +40,7 @@ def apply_votes(spark: SparkSession, tables_dir: str, store: TableStore | None =
 
 def delete_entries(spark: SparkSession, tables_dir: str, store: TableStore | None = None) -> DataFrame:
     """Entries named by delete actions, with whether they existed; a store also removes them."""
-    t = _src(spark, tables_dir, store)
+    t = source_tables(spark, tables_dir, store)
     report, kept = M.delete_entries(t.admin_actions, t.price_entries)
     if store is not None:
         store.replace("delete_report", report)
@@ -51,7 +51,7 @@ def delete_entries(spark: SparkSession, tables_dir: str, store: TableStore | Non
 
 def set_status(spark: SparkSession, tables_dir: str, store: TableStore | None = None) -> DataFrame:
     """Latest status change per entry; a store also writes the new statuses."""
-    t = _src(spark, tables_dir, store)
+    t = source_tables(spark, tables_dir, store)
     report, new_entries = M.set_status(t.admin_actions, t.price_entries)
     if store is not None:
         store.replace("status_report", report)
@@ -62,7 +62,7 @@ def set_status(spark: SparkSession, tables_dir: str, store: TableStore | None =
 
 def update_entries(spark: SparkSession, tables_dir: str, store: TableStore | None = None) -> DataFrame:
     """Final state of edited entries; a store also writes them and any new commodities and markets."""
-    t = _src(spark, tables_dir, store)
+    t = source_tables(spark, tables_dir, store)
     report, new_entries, new_items, new_markets, missing = M.update_entries(
         t.admin_actions, t.price_entries, t.commodities, t.markets)
     if store is not None:
@@ -77,7 +77,7 @@ def update_entries(spark: SparkSession, tables_dir: str, store: TableStore | Non
 
 def register_users(spark: SparkSession, tables_dir: str, store: TableStore | None = None) -> DataFrame:
     """Accepted sign-ups; a store also appends them to accounts and writes the rejects."""
-    t = _src(spark, tables_dir, store)
+    t = source_tables(spark, tables_dir, store)
     report, new_accounts, rejected = M.register_users(t.signups, t.accounts)
     if store is not None:
         store.replace("signup_report", report)
@@ -89,7 +89,7 @@ def register_users(spark: SparkSession, tables_dir: str, store: TableStore | Non
 
 def district_stewards(spark: SparkSession, tables_dir: str, store: TableStore | None = None) -> DataFrame:
     """Steward email per district and whether the account exists; a store creates missing ones."""
-    t = _src(spark, tables_dir, store)
+    t = source_tables(spark, tables_dir, store)
     report, new_accounts = M.district_stewards(t.markets, t.accounts)
     if store is not None:
         store.replace("steward_report", report)
@@ -130,12 +130,12 @@ def submit_prices(spark: SparkSession, tables_dir: str, store: TableStore | None
     Report: one row per distinct submission with the verdict and the history
     moments used.  With a store, it also does what ``submit_prices_entries`` does there.
     """
-    judged = judged_submissions(_src(spark, tables_dir, store))
+    judged = judged_submissions(source_tables(spark, tables_dir, store))
     report = ["submission_id", "item_name", "user_id", "role", "price", "status", "prior_n", "prior_mean", "prior_std"]
     if store is None:
         return judged.select(*report)
     judged = cut_lineage(judged)
-    _store_submissions(judged, _src(spark, tables_dir, store), store)
+    _store_submissions(judged, source_tables(spark, tables_dir, store), store)
     return judged.select(*report)
 
 
@@ -146,7 +146,7 @@ def submit_prices_entries(spark: SparkSession, tables_dir: str, store: TableStor
     commodities (unit null) and markets are appended, and stored forecasts of every approved (item, submitted district) are
     removed.
     """
-    t = _src(spark, tables_dir, store)
+    t = source_tables(spark, tables_dir, store)
     judged = judged_submissions(t)
     return new_entries(judged, t)[0] if store is None else _store_submissions(cut_lineage(judged), t, store)
 
