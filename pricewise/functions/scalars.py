@@ -67,6 +67,18 @@ def parse_day(c, fmt: str) -> Column:
     return F.try_to_timestamp(col_of(c), F.lit(fmt)).cast("timestamp_ntz")
 
 
+def utc_time(c) -> Column:
+    """Text date and time to UTC wall time, whatever the session's zone; without an offset it is UTC already.
+
+    Offsets are ``Z``, ``+hh``, ``+hhmm`` or ``+hh:mm``; other text gives null.
+    """
+    pattern = r"^\s*(\d{4}-\d\d-\d\d[T ]\d\d:\d\d(?::\d\d(?:\.\d{1,6})?)?)\s*(?:Z|([+-])(\d\d):?([0-5]\d)?)?\s*$"
+    part = [F.regexp_extract(col_of(c), pattern, i) for i in range(5)]
+    minutes = F.coalesce(part[3].try_cast("int"), F.lit(0)) * 60 + F.coalesce(part[4].try_cast("int"), F.lit(0))
+    ahead = F.when(part[2] == "-", -minutes).otherwise(minutes)
+    return part[1].try_cast("timestamp_ntz") - F.make_dt_interval(F.lit(0), F.lit(0), ahead)
+
+
 def price_range(price) -> Column:
     """'<int(0.95 p)> - <int(1.05 p)>' with truncation toward zero; null when the price is not finite."""
     p = col_of(price)
@@ -82,8 +94,8 @@ def locality(district, market) -> Column:
 
 
 def contains_ci(c, needle: str) -> Column:
-    """Case-insensitive containment; '%' and '_' in the needle stay wildcards."""
-    return col_of(c).ilike(f"%{needle}%")
+    """Case-insensitive containment; '%' and '_' in the needle stay wildcards, a backslash is an ordinary character."""
+    return col_of(c).ilike("%" + needle.replace("\\", "\\\\") + "%")
 
 
 def slug(c) -> Column:
@@ -96,11 +108,6 @@ def steward_email(district) -> Column:
     return F.concat(F.lit("admin_"), slug(district), F.lit("@example.org"))
 
 
-def safe_key(c) -> Column:
-    """District text usable in a file name: spaces and slashes become underscores."""
-    return F.translate(col_of(c), " /", "__")
-
-
 def trend_label(slope) -> Column:
     """UP above 0.01 per day, DOWN below -0.01, else STABLE."""
     s = col_of(slope)
@@ -129,12 +136,6 @@ def clamp(x, floor, cap) -> Column:
     return F.when(col_of(cap).isNull(), lo).otherwise(F.least(lo, col_of(cap)))
 
 
-def nan_to_null(c) -> Column:
-    """NaN as null (so aggregates skip it)."""
-    c = col_of(c)
-    return F.when(~F.isnan(c), c)
-
-
 _SPLIT = 134217729.0  # 2**27 + 1, splits a double into two halves whose products are exact
 
 
