@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pricewise.functions import scalars as S
+from pricewise.operators.numbering import number_rows
 
 
 @dataclass(frozen=True)
@@ -88,6 +89,16 @@ def review_queue(entries: DataFrame, commodities: DataFrame, markets: DataFrame,
         "pos", "id", "item_name", "market", "district", "price", "votes", "timestamp", "total")
 
 
+def numbered_pages(entries: DataFrame, commodities: DataFrame, markets: DataFrame, page_rows: int = 20) -> DataFrame:
+    """The whole public directory with the place and page of every entry, in the order of its first page."""
+    rows = visible(entries.select("id", "item_id", "location_id", "price", "votes", "status", "timestamp"), False, None)
+    rows = entries_with_names(rows, commodities, markets).select(
+        "id", "item_name", "price", S.price_range("price").alias("price_range"), "district", S.locality("district", "market").alias("locality"),
+        "votes", "timestamp")
+    numbered = number_rows(rows, [F.col("timestamp").desc_nulls_first(), F.col("id").desc()])
+    return numbered.select("pos", F.ceil(F.col("pos") / page_rows).cast("bigint").alias("page"), *rows.columns)
+
+
 def page_json(page_df: DataFrame, total: Column, item_cols: list[str] | None = None) -> DataFrame:
     """One-row JSON envelope ``{"total": n, "items": [...]}`` of a page (items in position order, null fields included)."""
     cols = item_cols or [c for c in page_df.columns if c != "total"]

@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 
 from pricewise.operators import dashboard as D
 from pricewise.operators import directory as DIR
+from pricewise.plans.mutations import source_tables
+from pricewise.sources.store import TableStore
 from pricewise.sources.tables import Tables
 
 
@@ -31,6 +33,36 @@ def directory_json(spark: SparkSession, tables_dir: str,
     return DIR.page_json(directory(spark, tables_dir, params), first.groupBy().agg(F.max("total")).scalar())
 
 
+#: Pages of the published directory that share a folder.
+CHAPTER_PAGES = 5000
+
+
+def directory_pages(spark: SparkSession, tables_dir: str, store: TableStore | None = None) -> DataFrame:
+    """The complete public directory as numbered pages of 20 entries.
+
+    With a store, they are written to ``directory_pages``, from which ``published_page`` and ``entries_after`` read.
+    """
+    t = source_tables(spark, tables_dir, store)
+    pages = DIR.numbered_pages(t.price_entries, t.commodities, t.markets)
+    if store is None:
+        return pages
+    chapter = F.floor((F.col("page") - 1) / CHAPTER_PAGES).alias("chapter")
+    store.replace("directory_pages", pages.select("*", chapter).repartitionByRange("pos").sortWithinPartitions("pos"), "chapter")
+    return store.read("directory_pages").drop("chapter")
+
+
+def published_page(store: TableStore, page: int) -> DataFrame:
+    """One page of the published directory; reads the files of its folder that hold the page."""
+    return store.read("directory_pages").where((F.col("chapter") == (page - 1) // CHAPTER_PAGES) & (F.col("page") == page)).drop("chapter").orderBy("pos")
+
+
+def entries_after(store: TableStore, pos: int, limit: int = 20) -> DataFrame:
+    """The entries that follow the one at ``pos`` in the published directory."""
+    chapters = [(at - 1) // 20 // CHAPTER_PAGES for at in (pos + 1, pos + limit)]
+    rows = store.read("directory_pages").where(F.col("chapter").between(*chapters) & F.col("pos").between(pos + 1, pos + limit))
+    return rows.drop("chapter").orderBy("pos")
+
+
 def review_queue(spark: SparkSession, tables_dir: str, skip: int = 0, limit: int = 20) -> DataFrame:
     """Moderators' queue: a page of FLAGGED entries, newest first, with the total."""
     t = Tables(spark, tables_dir)
@@ -181,3 +213,12 @@ FROM price_entries e JOIN commodities c ON e.item_id = c.id JOIN markets m ON e.
 WHERE e.status = 'APPROVED'
 GROUP BY e.item_id, e.location_id, c.name, c.unit, m.name, m.district
 """
+
+DIRECTORY_PAGES_SQL = """
+WITH d AS (
+  SELECT row_number() OVER (ORDER BY e.timestamp DESC NULLS FIRST, e.id DESC) AS pos, e.id, c.name AS item_name, e.price,
+         CASE WHEN isfinite(e.price) THEN trunc(e.price * 0.95)::BIGINT || ' - ' || trunc(e.price * 1.05)::BIGINT END AS price_range,
+         m.district, coalesce(m.district, 'None') || ' ' || m.name AS locality, e.votes, e.timestamp
+  FROM price_entries e JOIN commodities c ON e.item_id = c.id JOIN markets m ON e.location_id = m.id WHERE e.status = 'APPROVED')
+SELECT pos, (pos + 19) // 20 AS page, id, item_name, price, price_range, district, locality, votes, timestamp FROM d
+"""

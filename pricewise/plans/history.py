@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from pricewise.operators import history as H
+from pricewise.operators import price_index as PI
 from pricewise.sources.tables import Tables
 
 
@@ -125,6 +126,24 @@ zr AS (SELECT * FROM hist WHERE timestamp IS NOT NULL AND price IS NOT NULL AND
 zg AS (SELECT item_id, district, count(*) AS n, avg(price) AS m, stddev_samp(price) AS s FROM zr
        GROUP BY item_id, district)"""
 
+def price_index(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Monthly price level of groceries per state, chained over the commodities priced in both months."""
+    t = Tables(spark, tables_dir)
+    return PI.chained_index(PI.monthly_medians(t.price_entries, t.markets))
+
+
+MONTHLY_PRICE_INDEX_SQL = """
+WITH p AS (SELECT m.state, e.item_id, date_trunc('month', e.timestamp)::DATE AS month, median(e.price) AS p
+           FROM price_entries e JOIN markets m ON e.location_id = m.id
+           WHERE e.status = 'APPROVED' AND e.timestamp IS NOT NULL AND isfinite(e.price) AND e.price > 0 AND m.state IS NOT NULL GROUP BY ALL),
+months AS (SELECT state, month, lag(month) OVER (PARTITION BY state ORDER BY month) AS last_month FROM (SELECT DISTINCT state, month FROM p)),
+c AS (SELECT m.state, m.month, count(b.p) AS items, avg(ln(a.p / b.p)) AS change
+      FROM months m JOIN p a USING (state, month)
+      LEFT JOIN p b ON b.state = m.state AND b.month = m.last_month AND b.item_id = a.item_id GROUP BY ALL)
+SELECT state, month, items, exp(change) AS change,
+       100 * exp(sum(coalesce(change, 0)) OVER (PARTITION BY state ORDER BY month)) AS price_index FROM c
+"""
+
 APPROVED_HISTORY_SQL = """
 SELECT e.id, e.item_id, m.district, e.price, e.timestamp
 FROM price_entries e JOIN markets m ON e.location_id = m.id WHERE e.status = 'APPROVED'

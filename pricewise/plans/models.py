@@ -23,6 +23,7 @@ from pricewise.operators import submissions as SUB
 from pricewise.operators.seasonal import ModelConfig, day_points, forecast_series
 from pricewise.plans.evaluation import linear_rows, strict_rows
 from pricewise.plans.forecasts import RUN_TS_DEFAULT, publish_forecasts
+from pricewise.plans.mutations import approved_keys, judged_submissions, new_entries, source_tables, store_submissions
 from pricewise.session import cut_lineage
 from pricewise.sources.store import TableStore
 from pricewise.sources.tables import Tables
@@ -112,6 +113,34 @@ def forecast_batch(spark: SparkSession, tables_dir: str, run_ts: dt.datetime = R
     return rows
 
 
+def refresh_touched_forecasts(spark: SparkSession, tables_dir: str, run_ts: dt.datetime = RUN_TS_DEFAULT,
+                              store: TableStore | None = None) -> DataFrame:
+    """New forecasts of the series whose stored ones a batch of submissions made stale: those that gained an approved price.
+
+    The result is what the nightly batch would give these series over the entries with the new ones.  Only their markets'
+    entries of their items are read.  With a store, the submissions are stored, and the new rows take the place of the old ones
+    of the same series.
+    """
+    t = source_tables(spark, tables_dir, store)
+    judged = cut_lineage(judged_submissions(t))
+    added, new_items, new_markets = new_entries(judged, t)
+    added = cut_lineage(added)
+    touched = cut_lineage(approved_keys(judged, t.commodities.unionByName(new_items)).join(t.forecasts.select(*SERIES).distinct(), SERIES, "left_semi"))
+    markets = t.markets.unionByName(new_markets)
+    places = touched.join(markets.select(F.col("id").alias("location_id"), "district"), "district").select("item_id", "location_id")
+    entries = t.price_entries.unionByName(added.select(*t.price_entries.columns)).join(places, ["item_id", "location_id"], "left_semi")
+    rows = production_batch(entries, markets).drop("warning")
+    if store is None:
+        return rows
+    rows, kept = cut_lineage(rows), t.forecasts.join(touched, SERIES, "left_anti").select(*t.forecasts.columns)
+    top = t.forecasts.agg(F.coalesce(F.max("id"), F.lit(0))).first()[0]
+    fresh = FT.as_forecast_rows(rows, run_ts).withColumn("id", F.col("id") + top)
+    forecasts = cut_lineage(kept.unionByName(fresh))
+    store_submissions(judged, t, store)
+    store.replace("forecasts", forecasts)
+    return rows
+
+
 def seasonal_forecast(spark: SparkSession, tables_dir: str, cfg: ModelConfig = PRODUCTION,
                       min_days: int = 30) -> DataFrame:
     """Seven-day forecasts with 90 % intervals for clean series of at least ``min_days`` days."""

@@ -135,7 +135,7 @@ def submit_prices(spark: SparkSession, tables_dir: str, store: TableStore | None
     if store is None:
         return judged.select(*report)
     judged = cut_lineage(judged)
-    _store_submissions(judged, source_tables(spark, tables_dir, store), store)
+    store_submissions(judged, source_tables(spark, tables_dir, store), store)
     return judged.select(*report)
 
 
@@ -148,7 +148,7 @@ def submit_prices_entries(spark: SparkSession, tables_dir: str, store: TableStor
     """
     t = source_tables(spark, tables_dir, store)
     judged = judged_submissions(t)
-    return new_entries(judged, t)[0] if store is None else _store_submissions(cut_lineage(judged), t, store)
+    return new_entries(judged, t)[0] if store is None else store_submissions(cut_lineage(judged), t, store)
 
 
 def approved_keys(judged: DataFrame, items: DataFrame) -> DataFrame:
@@ -158,7 +158,7 @@ def approved_keys(judged: DataFrame, items: DataFrame) -> DataFrame:
             .select("item_id", "district").distinct())
 
 
-def _store_submissions(judged: DataFrame, t, store: TableStore) -> DataFrame:
+def store_submissions(judged: DataFrame, t, store: TableStore) -> DataFrame:
     """Write what a judged batch changes; returns its entries."""
     entries, new_items, new_markets = new_entries(judged, t)
     entries, new_items, new_markets = cut_lineage(entries), cut_lineage(new_items), cut_lineage(new_markets)

@@ -96,12 +96,12 @@ class TableStore:
             reader = reader.schema(SCHEMAS[name])
         return reader.parquet(*paths)
 
-    def replace(self, name: str, df: DataFrame) -> int:
-        """Write ``df`` as the next generation of ``name``; returns the new generation."""
+    def replace(self, name: str, df: DataFrame, partition_by: str | None = None) -> int:
+        """Write ``df`` as the next generation of ``name``, in folders by ``partition_by``; returns the new generation."""
         gen = (self.generation(name) or 0) + 1
         while self._children(os.path.join(self.root, name, f"g={gen}")):
             gen += 1
-        df.write.mode("errorifexists").parquet(os.path.join(self.root, name, f"g={gen}", "s=0"))
+        df.write.mode("errorifexists").parquet(os.path.join(self.root, name, f"g={gen}", "s=0"), partitionBy=partition_by)
         return gen
 
     def ensure(self, name: str, empty_schema: str | None = None) -> int:
