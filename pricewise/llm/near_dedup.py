@@ -4,8 +4,9 @@ A text is a weighted set of runs of five words.  A run weighs as often as it occ
 between 1 and 2.  Improved consistent weighted sampling draws from each set samples that two sets share with a chance of
 their weighted Jaccard similarity.  Documents that share all samples of a band are candidates, and the exact similarity of
 the texts decides.  Each is first compared with a few hubs of its band, which gathers large groups of copies in a few
-comparisons for each document.  Where that leaves a band with several classes, all its pairs of documents of different
-classes are compared, which finds the links between documents that are both far from the hubs.
+comparisons for each document.  Where that leaves a band with several classes, all its documents of different classes are
+compared, which finds the links between documents that are both far from the hubs.  A task that compares them returns only
+links that join two classes, fewer than it has documents, so pairs are never written out.
 """
 
 from __future__ import annotations
@@ -15,6 +16,7 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -34,8 +36,6 @@ _DRAWS = 1 << 14
 #: Bands of more members, and texts of more characters in all, are split into blocks, and each task compares two blocks.
 BLOCK_MEMBERS = 4096
 BLOCK_CHARACTERS = 16_000_000
-#: Up to so many ids are sent to all tasks to pick out their texts; more are joined.
-BROADCAST_IDS = 1_000_000
 
 
 def _draws() -> np.ndarray:
@@ -84,11 +84,11 @@ def weighted_shingles(words: Words, rarity: np.ndarray) -> tuple[np.ndarray, np.
 
 
 def signatures(docs: DataFrame, rarity: np.ndarray) -> DataFrame:
-    """``doc_id`` and its ``samples`` (array of int) for every text of at least five words."""
+    """``doc_id``, its ``samples`` (array of int) and the ``size`` of the text, for every text of at least five words."""
     def sample(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         draws = _draws()
         for batch in batches:
-            ids = batch.column("doc_id").to_numpy()
+            ids, sizes = batch.column("doc_id").to_numpy(), pc.binary_length(batch.column("text")).to_numpy().astype(np.int64)
             for words in word_slices(batch.column("text"), 500_000):
                 owners, hashes, weights = weighted_shingles(words, rarity)
                 if not len(owners):
@@ -105,12 +105,15 @@ def signatures(docs: DataFrame, rarity: np.ndarray) -> DataFrame:
                     group = np.repeat(np.arange(len(starts)), np.diff(starts, append=len(owners)))
                     rows, columns = np.nonzero(score == least[group])
                     codes[group[rows], low + columns] = mix(hashes[rows] + t[rows, columns].astype(np.int64).astype(np.uint64))
-                samples = (codes >> np.uint64(33)).astype(np.int32)
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(ids[words.rows.start + owners[starts]]), pa.FixedSizeListArray.from_arrays(
-                        pa.array(samples.ravel()), SAMPLES).cast(pa.list_(pa.int32()))], ["doc_id", "samples"])
+                samples, rows = (codes >> np.uint64(33)).astype(np.int32), words.rows.start + owners[starts]
+                yield pa.RecordBatch.from_arrays([pa.array(ids[rows]), sample_lists(samples), pa.array(sizes[rows])], ["doc_id", "samples", "size"])
+
+    return docs.select("doc_id", "text").mapInArrow(sample, "doc_id long, samples array<int>, size long")
+
 
-    return docs.select("doc_id", "text").mapInArrow(sample, "doc_id long, samples array<int>")
+def sample_lists(samples: np.ndarray) -> pa.Array:
+    """A row of ``SAMPLES`` numbers for each text as a list column."""
+    return pa.FixedSizeListArray.from_arrays(pa.array(samples.ravel(), pa.int32()), SAMPLES).cast(pa.list_(pa.int32()))
 
 
 def band_keys(samples: str = "samples") -> Column:
@@ -139,65 +142,77 @@ def hub_pairs(signed: DataFrame) -> DataFrame:
     return pairs.join(side("a"), "a").join(side("b"), "b").where(shared_samples("samples_a", "samples_b") >= LEAST_SHARED).select("a", "b")
 
 
-def unsettled_pairs(signed: DataFrame, tried: DataFrame) -> DataFrame:
-    """All pairs ``(a, b)``, other than those ``tried``, of different ``class_id`` with a band and enough samples in common.
+def _wanted(one: int, signs: np.ndarray, classes: np.ndarray, sides: np.ndarray | None, at: int) -> np.ndarray:
+    """Members of a band's blocks to compare with ``one``: of other classes, with enough common samples, this band the first.
 
-    Every band that holds several classes is compared completely, except for its largest class with itself.  A large band
-    is split into blocks, so that no task holds it alone.  A pair is given by the first band that it shares.
+    Where two blocks meet, ``sides`` tells them apart, and only members of the other one count.
     """
-    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    chosen = classes != classes[one]
+    if sides is not None:
+        chosen &= sides != sides[one]
+    chosen = np.flatnonzero(chosen)
+    equal = signs[chosen] == signs[one]
+    close = np.count_nonzero(equal, axis=1) >= LEAST_SHARED
+    chosen, equal = chosen[close], equal[close]
+    return chosen[equal.reshape(-1, BANDS, ROWS).all(axis=2).argmax(axis=1) == at]
+
+
+def unsettled_members(signed: DataFrame) -> DataFrame:
+    """Members of bands that hold several classes and have someone to compare there, with the number of ``others``.
+
+    A large band is split into blocks, and every two blocks meet once (``low`` and ``high``), except for those of the largest
+    class with each other, so that no task holds a band alone.
+    """
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             members = batch.column("members")
             bounds = np.concatenate([[0], np.cumsum(members.value_lengths().to_numpy())])
             ids, classes, blocks, samples = members.flatten().flatten()
             ids, classes, blocks = (x.to_numpy() for x in (ids, classes, blocks))
             samples = samples.flatten().to_numpy().reshape(-1, SAMPLES)
-            crossed = batch.column("low").to_numpy() < batch.column("high").to_numpy()
-            for i, at in enumerate(batch.column("at").to_numpy()):
+            keys = [batch.column(name).to_numpy() for name in ("band", "at", "low", "high")]
+            for i, (band, at, low, high) in enumerate(zip(*keys)):
                 own = slice(bounds[i], bounds[i + 1])
-                names, kinds, sides, signs = ids[own], classes[own], blocks[own], samples[own]
-                step = max(1, 4_000_000 // (len(names) * SAMPLES))
-                for low in range(0, len(names), step):
-                    part = slice(low, low + step)
-                    wanted = (names[part, None] < names) & (kinds[part, None] != kinds)
-                    if crossed[i]:
-                        wanted &= sides[part, None] != sides
-                    wanted &= np.count_nonzero(signs[part, None] == signs, axis=2) >= LEAST_SHARED
-                    a, b = np.nonzero(wanted)
-                    a += low
-                    same = (signs[a] == signs[b]).reshape(-1, BANDS, ROWS).all(axis=2)
-                    first = same.argmax(axis=1) == at
-                    yield pa.RecordBatch.from_arrays([pa.array(names[a[first]]), pa.array(names[b[first]])], ["a", "b"])
-
-    members = signed.select("doc_id", "class_id", "samples", F.posexplode(band_keys()).alias("at", "band"))
-    blocks = lambda n: F.ceil(n / BLOCK_MEMBERS).cast("int")
-    mixed = (members.groupBy("band", "class_id").agg(F.count("*").alias("n"))
-             .groupBy("band").agg(F.sum("n").alias("n"), F.max(F.struct("n", "class_id")).alias("main")).where("n > main.n")
-             .select("band", F.when(F.col("n") > BLOCK_MEMBERS, F.col("main.class_id")).alias("main"),
-                     F.when(F.col("n") > BLOCK_MEMBERS, blocks(F.col("n") - F.col("main.n"))).otherwise(1).alias("others"),
-                     F.when(F.col("n") > BLOCK_MEMBERS, blocks(F.col("main.n"))).otherwise(0).alias("mains")))
+                sides = blocks[own] if low < high else None
+                others = np.array([len(_wanted(one, samples[own], classes[own], sides, at)) for one in range(bounds[i + 1] - bounds[i])])
+                some = np.flatnonzero(others)
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(np.full(len(some), key)) for key in (band, at, low, high)]
+                    + [pa.array(x[own][some]) for x in (ids, classes, blocks)] + [sample_lists(samples[own][some]), pa.array(others[some])],
+                    ["band", "at", "low", "high", "doc_id", "class_id", "block", "samples", "others"])
+
+    members = signed.select("doc_id", "class_id", "samples", "size", F.posexplode(band_keys()).alias("at", "band"))
+    blocks = lambda n, size: F.greatest(F.ceil(n / BLOCK_MEMBERS), F.ceil(size / BLOCK_CHARACTERS)).cast("int")
+    rest, size = F.col("n") - F.col("main.n"), F.col("size") - F.col("main.size")
+    large = (F.col("n") > BLOCK_MEMBERS) | (F.col("size") > BLOCK_CHARACTERS)
+    mixed = (members.groupBy("band", "class_id").agg(F.count("*").alias("n"), F.sum("size").alias("size"))
+             .groupBy("band").agg(F.sum("n").alias("n"), F.sum("size").alias("size"), F.max(F.struct("n", "class_id", "size")).alias("main"))
+             .where("n > main.n")
+             .select("band", F.when(large, F.col("main.class_id")).alias("main"), F.when(large, blocks(rest, size)).otherwise(1).alias("others"),
+                     F.when(large, blocks(F.col("main.n"), F.col("main.size"))).otherwise(0).alias("mains")))
     in_main, order = F.coalesce(F.col("class_id") == F.col("main"), F.lit(False)), F.xxhash64("doc_id")
     rows = (members.join(mixed, "band")
             .withColumn("block", F.when(in_main, F.col("others") + F.pmod(order, "mains")).otherwise(F.pmod(order, "others")).cast("int"))
             .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("others") + F.when(in_main, 0).otherwise(F.col("mains")) - 1))))
     groups = (rows.groupBy("band", "at", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"))
               .agg(F.collect_list(F.struct("doc_id", "class_id", "block", "samples")).alias("members")))
-    return groups.select("at", "low", "high", "members").mapInArrow(compare, "a long, b long").join(tried, ["a", "b"], "left_anti")
+    return groups.mapInArrow(search, "band long, at int, low int, high int, doc_id long, class_id long, block int, samples array<int>, others long")
 
 
-def connecting_links(pairs: DataFrame, docs: DataFrame, rarity: np.ndarray, similarity: float = SIMILARITY) -> DataFrame:
-    """Links ``(a, b)`` among the pairs that connect the same documents as all pairs of at least this similarity do.
+def connecting_links(members: DataFrame, docs: DataFrame, rarity: np.ndarray, similarity: float = SIMILARITY) -> DataFrame:
+    """Links ``(a, b)`` between unsettled members that connect the same documents as all links of this similarity do.
 
-    ``docs`` has ``doc_id``, ``text`` and the ``class_id`` known so far.  Texts are dealt into blocks and every two blocks
-    meet in a task, which reads each text once for all its pairs.  Documents with many pairs come first, and pairs that
-    links have connected meanwhile are not compared again.
+    Every two blocks of a band are compared in one task, which reads each text once.  Members with many others to compare
+    come first, and documents that links have connected meanwhile are not compared again.
     """
-    def compare(pairs: pa.Table, texts: pa.Table) -> pa.Table:
-        texts = texts.sort_by("doc_id")
-        ids = texts["doc_id"].to_numpy()
-        _, classes = np.unique(texts["class_id"].to_numpy(), return_inverse=True)
+    def compare(group: pa.Table) -> pa.Table:
+        group = group.sort_by([("others", "descending"), ("doc_id", "ascending")])
+        ids, at = group["doc_id"].to_numpy(), group["at"][0].as_py()
+        _, classes = np.unique(group["class_id"].to_numpy(), return_inverse=True)
+        sides = group["block"].to_numpy() if group["low"][0].as_py() < group["high"][0].as_py() else None
+        signs = group["samples"].combine_chunks().flatten().to_numpy().reshape(-1, SAMPLES)
         hashes, weights, sizes = [np.zeros(0, np.uint64)], [np.zeros(0)], np.zeros(len(ids), np.int64)
-        for words in word_slices(texts["text"].combine_chunks()):
+        for words in word_slices(group["text"].combine_chunks()):
             owners, own_hashes, own_weights = weighted_shingles(words, rarity)
             sizes[words.rows.start:words.rows.stop] = np.bincount(owners, minlength=len(words.rows))
             hashes.append(own_hashes)
@@ -205,17 +220,9 @@ def connecting_links(pairs: DataFrame, docs: DataFrame, rarity: np.ndarray, simi
         _, runs = np.unique(np.concatenate(hashes), return_inverse=True)
         weights, starts = np.concatenate(weights), np.cumsum(sizes) - sizes
         totals = np.bincount(np.repeat(np.arange(len(ids)), sizes), weights, len(ids))
-        dense = np.zeros(len(weights))
-        a, b = (np.searchsorted(ids, pairs[name].to_numpy()) for name in ("a", "b"))
-        rank = np.empty(len(ids), np.int64)
-        rank[np.argsort(-np.bincount(np.concatenate([a, b]), minlength=len(ids)), kind="stable")] = np.arange(len(ids))
-        first, second = np.where(rank[a] < rank[b], (a, b), (b, a))
-        order = np.argsort(rank[first], kind="stable")
-        first, second = first[order], second[order]
-        found = [np.zeros((2, 0), np.int64)]
-        for others in np.split(np.arange(len(first)), np.flatnonzero(np.diff(first)) + 1):
-            one, others = first[others[0]], second[others]
-            others = others[classes[others] != classes[one]]
+        dense, found = np.zeros(len(weights)), [np.zeros((2, 0), np.int64)]
+        for one in range(len(ids)):
+            others = _wanted(one, signs, classes, sides, at)
             if not len(others):
                 continue
             own = slice(starts[one], starts[one] + sizes[one])
@@ -225,17 +232,14 @@ def connecting_links(pairs: DataFrame, docs: DataFrame, rarity: np.ndarray, simi
             common = np.add.reduceat(np.minimum(dense[runs[places]], weights[places]), ends - sizes[others])
             dense[runs[own]] = 0
             near = others[common >= similarity * (totals[one] + totals[others] - common)]
+            near = near[np.unique(classes[near], return_index=True)[1]]  # one link to each class
             classes[np.isin(classes, classes[near])] = classes[one]
             found.append(np.stack([np.full(len(near), one), near]))
         links = ids[np.concatenate(found, axis=1)]
         return pa.table({"a": links.min(axis=0), "b": links.max(axis=0)})
 
-    characters = docs.agg(F.sum(F.length("text"))).first()[0] or 0
-    block = lambda name: F.pmod(F.xxhash64(name), F.lit(characters // BLOCK_CHARACTERS + 1))
-    dealt = pairs.select("a", "b", F.least(block("a"), block("b")).alias("low"), F.greatest(block("a"), block("b")).alias("high"))
-    used = dealt.select("low", "high", F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    texts = used.join(docs, "doc_id").select(*[F.col(name).alias(name) for name in ("doc_id", "class_id", "text", "low", "high")])
-    return dealt.groupBy("low", "high").cogroup(texts.groupBy("low", "high")).applyInArrow(compare, "a long, b long")
+    return (members.join(docs.select("doc_id", "text"), "doc_id").groupBy("band", "at", "low", "high")
+            .applyInArrow(compare, "a long, b long"))
 
 
 def similar_pairs(pairs: DataFrame, docs: DataFrame, rarity: np.ndarray, similarity: float = SIMILARITY) -> DataFrame:
@@ -301,14 +305,11 @@ def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY) -> DataFram
     tried = cut_lineage(hub_pairs(signed))
     classes = components(similar_pairs(tried, named, rarity, similarity))
     labelled = signed.join(classes, "doc_id", "left").withColumn("class_id", F.coalesce("class_id", "doc_id"))
-    rest = cut_lineage(unsettled_pairs(labelled, tried))
-    ids = rest.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    asked = ids.count()
-    if asked:
-        ids = ids.join(labelled.select("doc_id", "class_id"), "doc_id")
-        texts = named.dropDuplicates(["doc_id"]).join(F.broadcast(ids) if asked <= BROADCAST_IDS else ids, "doc_id")
+    rest = cut_lineage(unsettled_members(labelled))
+    if not rest.isEmpty():
+        links = connecting_links(rest, named.dropDuplicates(["doc_id"]), rarity, similarity)
         stars = classes.where("class_id < doc_id").select(F.col("class_id").alias("a"), F.col("doc_id").alias("b"))
-        classes = components(stars.unionByName(connecting_links(rest, texts, rarity, similarity)))
+        classes = components(stars.unionByName(links))
 
     own = docs.select("doc_id").join(copies, "doc_id", "left").withColumn("first", F.coalesce("first", "doc_id"))
     return (own.join(classes.withColumnRenamed("doc_id", "first"), "first", "left")
