@@ -212,6 +212,16 @@ def day_points(rows: DataFrame, keys: list[str], ts: str, value: str, log_scale:
         *keys, (F.unix_date("_day").cast("double")).alias("t"), "y", "w", "ss", "_last_ts")
 
 
+def weighted_days(rows: DataFrame, keys: list[str]) -> DataFrame:
+    """As ``day_points``, from rows of ``ts`` and ``y`` that each stand for ``times`` equal ones."""
+    n = F.sum("times")
+    mean = F.sum(F.col("times") * F.col("y")) / n
+    spread = F.greatest(F.lit(0.0), F.sum(F.col("times") * F.col("y") * F.col("y")) - n * mean * mean)
+    return rows.groupBy(*keys, F.to_date("ts").alias("_day")).agg(
+        mean.alias("y"), n.cast("double").alias("w"), spread.alias("ss"), F.max("ts").alias("_last_ts")).select(
+        *keys, F.unix_date("_day").cast("double").alias("t"), "y", "w", "ss", "_last_ts")
+
+
 def forecast_series(points: DataFrame, keys: list[str], cfg: ModelConfig, horizon: int = 7,
                     bounds: DataFrame | None = None, log_scale: bool = False,
                     future_from: str = "day", targets: DataFrame | None = None) -> DataFrame:
@@ -223,7 +233,8 @@ def forecast_series(points: DataFrame, keys: list[str], cfg: ModelConfig, horizo
     instants are the ``horizon`` days after the last day (``future_from='day'``,
     midnight) or after the last timestamp, time kept (``'timestamp'``), or the
     rows of ``targets`` (keys, step, target_ts) when given; target rows travel in
-    the same grouped input as the training points, marked by a step number.
+    the same grouped input as the training points, marked by a step number.  A key
+    named ``prior`` is a place in ``PRIOR_GRID`` and sets the priors of its series.
 
     Output: keys, step, target_date, yhat, yhat_lower, yhat_upper (price scale,
     unrounded), n_points, changepoint_prior, seasonality_prior, error.
@@ -285,6 +296,8 @@ def forecast_series(points: DataFrame, keys: list[str], cfg: ModelConfig, horizo
                 target_sec = (float(t.max()) + steps) * 86400.0
         t_future = np.floor(target_sec / 86400.0)
         c, err = cfg, None
+        if "prior" in keys:
+            c = replace(cfg, **dict(zip(("changepoint_prior", "seasonality_prior"), PRIOR_GRID[int(pdf["prior"].iloc[0])])))
         try:
             if cfg.tune:
                 c, _ = tuned_config(t, y, w, cfg, floor, cap, log_scale)

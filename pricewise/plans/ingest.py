@@ -18,8 +18,8 @@ from pricewise.sources.store import TableStore
 from pricewise.sources.tables import Tables
 
 
-def _now() -> dt.datetime:
-    return dt.datetime.now(dt.timezone.utc).replace(tzinfo=None, microsecond=0)
+#: Time of feed rows without a usable date, unless the caller gives another; fixed, so that a repeated load finds them again.
+UNDATED = dt.datetime(2026, 1, 1)
 
 
 def _src(spark, tables_dir, store):
@@ -31,13 +31,13 @@ def _src(spark, tables_dir, store):
     return Tables(spark, tables_dir)
 
 
-def ingest_gov_feed(spark: SparkSession, tables_dir: str, as_of: dt.datetime | None = None,
+def ingest_gov_feed(spark: SparkSession, tables_dir: str, as_of: dt.datetime = UNDATED,
                     store: TableStore | None = None, feed: DataFrame | None = None) -> DataFrame:
     """New price entries from the government report (bot account, votes 100, APPROVED)."""
     t = _src(spark, tables_dir, store)
     feed = feed if feed is not None else t.gov_prices
     out, new_items, new_markets, rejects, item_map, market_map = I.ingest_gov(
-        feed, t.commodities, t.markets, t.accounts, t.price_entries, as_of or _now())
+        feed, t.commodities, t.markets, t.accounts, t.price_entries, as_of)
     if store is not None:
         rows = I.entry_rows(out, item_map, market_map, F.col("user_id"), F.col("role"), t.price_entries)
         store.replace("gov_ingest_report", out)
@@ -49,12 +49,12 @@ def ingest_gov_feed(spark: SparkSession, tables_dir: str, as_of: dt.datetime | N
     return out
 
 
-def ingest_wfp_feed(spark: SparkSession, tables_dir: str, as_of: dt.datetime | None = None,
+def ingest_wfp_feed(spark: SparkSession, tables_dir: str, as_of: dt.datetime = UNDATED,
                     store: TableStore | None = None) -> DataFrame:
     """New price entries from the market-monitor export, each under its district's steward."""
     t = _src(spark, tables_dir, store)
     out, new_items, new_markets, new_stewards, rejects, item_map, market_map = I.ingest_wfp(
-        t.wfp_prices, t.commodities, t.markets, t.accounts, t.price_entries, as_of or _now())
+        t.wfp_prices, t.commodities, t.markets, t.accounts, t.price_entries, as_of)
     if store is not None:
         store.replace("wfp_ingest_report", out)
         store.append("commodities", new_items)

@@ -20,7 +20,7 @@ from pricewise.operators import forecasts_table as FT
 from pricewise.operators import history as H
 from pricewise.operators import ingest as I
 from pricewise.operators import submissions as SUB
-from pricewise.operators.seasonal import ModelConfig, day_points, forecast_series
+from pricewise.operators.seasonal import PRIOR_GRID, ModelConfig, day_points, forecast_series, weighted_days
 from pricewise.plans.evaluation import linear_rows, strict_rows
 from pricewise.plans.forecasts import RUN_TS_DEFAULT, publish_forecasts
 from pricewise.plans.mutations import approved_keys, judged_submissions, new_entries, source_tables, store_submissions
@@ -38,7 +38,7 @@ FINAL_LOG_LOGISTIC = ModelConfig(growth="logistic", yearly=True, weekly=True, da
 MODULAR = ModelConfig(growth="logistic", yearly=True, weekly=True)
 SIMPLE = ModelConfig(growth="linear", yearly=False, weekly=False, interval_width=0.95)
 NOTEBOOK = ModelConfig(growth="linear", yearly=False, weekly=True, interval_width=0.95)
-CSV_TUNED = ModelConfig(growth="linear", yearly=True, weekly=False, tune=True, tune_min_points=0, tune_holdout=6)
+CSV_TUNED = ModelConfig(growth="linear", yearly=True, weekly=False)
 
 OUT = ["item_id", "district", "target_date", "predicted_price", "yhat_lower", "yhat_upper", "trend", "method",
        "warning"]
@@ -276,21 +276,37 @@ def forecast_notebook_densified(spark: SparkSession, tables_dir: str, seed: int
         *keys, "target_date", "predicted_price", "yhat_lower", "yhat_upper")
 
 
-def forecast_csv_tuned(spark: SparkSession, tables_dir: str, groups: int = 5, min_rows: int = 20) -> DataFrame:
-    """Market-monitor export: the first ``groups`` (item, district) groups in key order; groups with at least
-    ``min_rows`` rows are tuned on a 6-day holdout and forecast, the others are reported as skipped."""
-    pre = I.preprocess_wfp(Tables(spark, tables_dir).wfp_prices).filter(F.col("district").isNotNull())
-    keys = ["item_name", "district"]
-    first = (pre.groupBy("item_id", *keys).agg(F.count(F.lit(1)).alias("rows"))
-             .orderBy("item_id", "district").limit(groups))
-    chosen = pre.join(first.filter(F.col("rows") >= min_rows).select(*keys), keys, "left_semi")
-    pts = day_points(chosen.withColumn("ts", F.col("ds").cast("timestamp_ntz")), keys, "ts", "y")
-    out = _rounded(forecast_series(pts, keys, CSV_TUNED).filter(F.col("error").isNull()))
-    res = first.join(out, keys, "left")
-    return res.select(
-        "item_id", *keys, "rows",
-        F.when(F.col("predicted_price").isNotNull(), "forecast").otherwise("skipped").alias("status"),
-        "target_date", "predicted_price", "yhat_lower", "yhat_upper", "changepoint_prior", "seasonality_prior")
+def forecast_csv_tuned(spark: SparkSession, tables_dir: str, min_rows: int = 20, holdout: int = 6) -> DataFrame:
+    """Market-monitor export: seven-day forecast of every (item, district) series, with priors tuned on its last rows.
+
+    Each pair of priors is tried on the last ``holdout`` rows by date; the one with the smallest error is fitted again to all
+    rows.  Series of fewer than ``min_rows`` rows, or that no model fits, are reported as skipped.
+    """
+    keys = ["item_id", "item_name", "district"]
+    rows = I.preprocess_wfp(Tables(spark, tables_dir).wfp_prices).where("district IS NOT NULL AND district <> 'nan'")
+    rows = cut_lineage(rows.select(*keys, F.col("ds").cast("timestamp_ntz").alias("ts"), "y"))
+    sizes = rows.groupBy(*keys).agg(F.count(F.lit(1)).alias("n"))
+    rows = rows.join(sizes.where(F.col("n") >= min_rows), keys)
+    latest = Window.partitionBy(*keys).orderBy(F.col("ts").desc(), F.col("y").desc())
+    test = rows.withColumn("step", F.row_number().over(latest)).where(F.col("step") <= holdout)
+    # the test rows are taken out of their days' totals, so that no series is sorted as a whole
+    train = rows.select(*keys, "ts", "y", F.lit(1).alias("times")).unionByName(test.select(*keys, "ts", "y", F.lit(-1).alias("times")))
+    train = train.groupBy(*keys, "ts", "y").agg(F.sum("times").alias("times")).where("times > 0")
+    priors = F.explode(F.sequence(F.lit(0), F.lit(len(PRIOR_GRID) - 1))).alias("prior")
+    tried = forecast_series(weighted_days(train, keys).select("*", priors), [*keys, "prior"], CSV_TUNED,
+                            targets=test.select(*keys, "step", F.col("ts").alias("target_ts"), priors))
+    off = F.col("yhat") - F.col("y")
+    best = tried.where("error IS NULL").join(test.select(*keys, "step", "y"), [*keys, "step"]).groupBy(*keys, "prior").agg(
+        F.sqrt(F.avg(off * off)).alias("rmse"), F.avg(F.abs(off)).alias("mae")).groupBy(*keys).agg(
+        F.min(F.struct("rmse", "prior", "mae")).alias("best"))
+    best = cut_lineage(best.select(*keys, "best.*"))
+    points = weighted_days(rows.withColumn("times", F.lit(1)), keys).join(best.select(*keys, "prior"), keys)
+    days = F.array_sort(F.collect_list(F.struct(F.to_date("target_date").alias("ds"), "yhat")))
+    final = forecast_series(points, [*keys, "prior"], CSV_TUNED).where("error IS NULL").groupBy(*keys).agg(
+        F.first("changepoint_prior").alias("changepoint_prior"), F.first("seasonality_prior").alias("seasonality_prior"), days.alias("forecast"))
+    out = sizes.join(final.join(best, keys), keys, "left")
+    return out.select(*keys, "n", F.when(F.col("forecast").isNull(), "skipped").otherwise("forecast").alias("status"),
+                      "changepoint_prior", "seasonality_prior", "rmse", "mae", "forecast")
 
 
 def forecast_lazy(spark: SparkSession, tables_dir: str, keys: DataFrame | None = None,

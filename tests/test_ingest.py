@@ -142,3 +142,8 @@ def test_gov_csv_sample(spark):
     assert out.count() == 2 and rejects.count() == 1
     assert [(r.name, r.unit) for r in new_items.collect()] == [("Rice", "kg")]
     assert [(r.name, r.district) for r in new_markets.collect()] == [("Fancy Bazar", "Kamrup")]
+
+
+def test_undated_feed_rows_have_a_fixed_time(spark, sf0001):
+    for job, date in ((P.ingest_gov_feed, "2026-01-01 00:00:00"), (P.ingest_wfp_feed, "2026-01-01 00:00:00")):
+        assert str(job(spark, sf0001).agg({"timestamp": "max"}).first()[0]) == date

@@ -1,6 +1,7 @@
 """Properties of the model-based forecasts (their values have no closed form)."""
 
 import datetime as dt
+import math
 import tempfile
 
 import numpy as np
@@ -128,3 +129,19 @@ def test_backtests_have_one_row_per_series(spark, sf001):
     assert b1.count() == b1.select("item_id", "district").distinct().count()
     b7 = M.backtest_7step(spark, sf001)
     assert b7.count() == evaluation.backtest_7step_linear(spark, sf001).count()
+
+
+def test_tuned_file_forecasts_of_constant_short_and_seasonal_series(spark, tmp_path):
+    # made-up export: one price for years, a yearly swing, too few rows, and rows without a district
+    months = [(f"{2021 + i // 12}-{i % 12 + 1:02d}-15", i) for i in range(36)]
+    rows = [(day, "S", "D", "M", "flat", "KG", "250") for day, _ in months]
+    rows += [(day, "S", "D", f"M{k}", "swing", "KG", str(100 + k + 30 * math.sin(i * math.pi / 6))) for day, i in months for k in (0, 1)]
+    rows += [(day, "S", "D", "M", "short", "KG", "9") for day, _ in months[:19]] + [(day, "S", "nan", "M", "flat", "KG", "1") for day, _ in months]
+    columns = "date string, admin1 string, admin2 string, market string, commodity string, unit string, price string"
+    spark.createDataFrame(rows, columns).write.parquet(str(tmp_path / "wfp_prices.parquet"))
+    got = {r.item_name: r for r in M.forecast_csv_tuned(spark, str(tmp_path)).collect()}
+    assert {name: (r.n, r.status) for name, r in got.items()} == {"flat": (36, "forecast"), "swing": (72, "forecast"), "short": (19, "skipped")}
+    assert all(abs(day.yhat - 250) < 2.5 for day in got["flat"].forecast) and got["flat"].rmse < 2.5
+    assert [str(day.ds) for day in got["swing"].forecast] == [f"2023-12-{d}" for d in range(16, 23)]
+    assert all(40 < day.yhat < 160 for day in got["swing"].forecast) and got["swing"].mae <= got["swing"].rmse
+    assert got["short"].forecast is None and got["short"].rmse is None
