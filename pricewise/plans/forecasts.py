@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pricewise.operators import forecasts_table as FT
 from pricewise.operators import forecast_linear as L
 from pricewise.operators import history as H
+from pricewise.session import cut_lineage
 from pricewise.sources.store import TableStore
 from pricewise.sources.tables import Tables
 
@@ -28,6 +29,7 @@ def forecast_refresh_due(spark: SparkSession, tables_dir: str, every: int = 50)
 
 def publish_forecasts(store: TableStore, new_rows: DataFrame) -> bool:
     """Swap the forecasts table to ``new_rows`` unless the run produced nothing; True when swapped."""
+    new_rows = cut_lineage(new_rows)  # computed once, for the question and for the table
     if new_rows.isEmpty():
         return False
     store.replace("forecasts", new_rows)
@@ -50,9 +52,8 @@ def replace_forecasts(spark: SparkSession, tables_dir: str, run_ts: dt.datetime
     if store is not None:
         publish_forecasts(store, new_rows)
         return store.read("forecasts")
-    if new_rows.isEmpty():
-        return t.forecasts
-    return new_rows
+    new_rows = cut_lineage(new_rows)
+    return t.forecasts if new_rows.isEmpty() else new_rows
 
 
 FORECAST_RESPONSE_SQL = """

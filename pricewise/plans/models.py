@@ -393,20 +393,20 @@ def backtest_7step(spark: SparkSession, tables_dir: str, cfg: ModelConfig = TUNE
 
 
 # -- submissions -------------------------------------------------------------------
-def adaptive_thresholds(entries: DataFrame, commodities: DataFrame, base: float = 3.0) -> DataFrame:
-    """Per commodity name: z threshold scaled by its volatility relative to the typical commodity.
+def adaptive_thresholds(entries: DataFrame, commodities: DataFrame, base: float = 3.0, share: float = 0.995,
+                        weight: float = 100.0) -> DataFrame:
+    """Per commodity name: the z-score that ``share`` of its own approved prices stay within.
 
-    threshold = base · sqrt(cv / median cv), within [base - 1, base + 2]; cv is the
-    coefficient of variation of approved finite prices.  Volatile items get a
-    wider band, steady ones a narrower band.
+    Volatile commodities, whose ordinary prices jump far, get a wider band and steady ones a narrower band.  ``base`` counts
+    as much as ``weight`` prices, so a commodity with a short history stays near it.
     """
-    m = SUB.stored_item_moments(entries, commodities)
-    cv = m.filter((F.col("b_n") >= 2) & (F.col("b_mean") > 0)).select(
-        "item_name", (F.sqrt(F.col("b_m2") / F.col("b_n")) / F.col("b_mean")).alias("cv"))
-    med = cv.agg(F.median("cv").alias("m")).select("m").scalar()
-    thr = F.lit(base) * F.sqrt(F.try_divide(F.col("cv"), med))
-    return cv.select("item_name", "cv", F.least(F.lit(base + 2), F.greatest(F.lit(base - 1), F.coalesce(
-        thr, F.lit(base)))).alias("threshold"))
+    moments = SUB.stored_item_moments(entries, commodities).where("b_n >= 2 AND b_m2 > 0").select(
+        "item_name", "b_n", "b_mean", F.sqrt(F.col("b_m2") / F.col("b_n")).alias("deviation"))
+    prices = entries.where((F.col("status") == "APPROVED") & S.is_finite("price")).select("item_id", "price").join(
+        commodities.select(F.col("id").alias("item_id"), F.col("name").alias("item_name")), "item_id").join(moments, "item_name")
+    z = F.abs(F.col("price") - F.col("b_mean")) / F.col("deviation")
+    usual = prices.groupBy("item_name", "b_n").agg(F.percentile_approx(z, share, 10000).alias("usual"))
+    return usual.select("item_name", ((F.col("b_n") * F.col("usual") + weight * base) / (F.col("b_n") + weight)).alias("threshold"))
 
 
 def flag_submission_adaptive(spark: SparkSession, tables_dir: str) -> DataFrame:

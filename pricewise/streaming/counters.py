@@ -16,31 +16,14 @@ from pricewise.sources.tables import SCHEMAS, read_table
 from pricewise.streaming.runner import default_store, latest_per_key, run_to_end, stream_table
 
 
-def once_per_id(stream: DataFrame, key: str, dedupe_delay: str | None = None) -> DataFrame:
-    """Drop repeated deliveries of ``key`` across micro-batches.
-
-    Without ``dedupe_delay`` every id seen is remembered (exact; the state grows
-    with the number of distinct ids, so a disk-backed state store suits large
-    streams).  With a delay such as ``"7 days"``, ids are remembered only until
-    the event-time watermark passes them, which bounds the state; a copy arriving
-    later than that is no longer recognised.
-    """
-    if dedupe_delay is None:
-        return stream.dropDuplicates([key])
-    return stream.withWatermark("ts", dedupe_delay).dropDuplicatesWithinWatermark([key])
-
-
-def vote_totals_stream(votes: DataFrame, entries: DataFrame, dedupe_delay: str | None = None) -> DataFrame:
-    """Running vote totals per existing entry: stored votes + upvotes - downvotes so far.
+def vote_balance_stream(votes: DataFrame) -> DataFrame:
+    """Running upvotes minus downvotes per entry named.
 
-    Repeated deliveries of a vote_id count once across micro-batches; votes with
-    a null direction or an unknown entry are ignored.
+    Repeated deliveries of a vote_id count once across micro-batches, however late: every id seen is remembered, so a
+    disk-backed state store suits large streams.  Votes with a null direction are ignored.
     """
-    v = once_per_id(votes, "vote_id", dedupe_delay).filter(F.col("upvote").isNotNull())
-    known = entries.select(F.col("id").alias("entry_id"), F.coalesce(F.col("votes"), F.lit(0)).alias("base"))
-    v = v.join(known, "entry_id")
-    per = v.groupBy("entry_id", "base").agg(F.sum(F.when(F.col("upvote"), 1).otherwise(-1)).alias("delta"))
-    return per.select("entry_id", (F.col("base") + F.col("delta")).cast("bigint").alias("votes"))
+    return votes.dropDuplicates(["vote_id"]).where("upvote IS NOT NULL").groupBy("entry_id").agg(
+        F.sum(F.when(F.col("upvote"), 1).otherwise(-1)).alias("balance"))
 
 
 def daily_counts_stream(entries: DataFrame) -> DataFrame:
@@ -61,14 +44,18 @@ def log_updates(agg: DataFrame, store: TableStore, log_name: str, checkpoint: st
 
 def vote_stream(spark: SparkSession, tables_dir: str, store: TableStore | None = None,
                 checkpoint: str | None = None, max_files: int | None = None) -> DataFrame:
-    """Final running vote totals after reading every vote event file in ``tables_dir`` as a stream."""
+    """Vote totals of entries after reading every vote event file in ``tables_dir`` as a stream.
+
+    The stream keeps only the balance of new votes; the stored votes are added here, once, and unknown entries drop out.
+    """
     if store is None or checkpoint is None:
         store, checkpoint = default_store(spark, "vote-stream", None)
     votes = stream_table(spark, tables_dir, "vote_events", SCHEMAS["vote_events"], max_files)
-    entries = read_table(spark, tables_dir, "price_entries")
-    log_updates(vote_totals_stream(votes, entries), store, "vote_totals_log", checkpoint)
-    store.ensure("vote_totals_log", "entry_id long, votes long, batch long")
-    return latest_per_key(store.read("vote_totals_log"), ["entry_id"], ["votes"])
+    log_updates(vote_balance_stream(votes), store, "vote_balance_log", checkpoint)
+    store.ensure("vote_balance_log", "entry_id long, balance long, batch long")
+    balances = latest_per_key(store.read("vote_balance_log"), ["entry_id"], ["balance"])
+    stored = read_table(spark, tables_dir, "price_entries").select(F.col("id").alias("entry_id"), F.coalesce("votes", F.lit(0)).alias("stored"))
+    return balances.join(stored, "entry_id").select("entry_id", (F.col("stored") + F.col("balance")).cast("bigint").alias("votes"))
 
 
 def daily_activity_stream(spark: SparkSession, tables_dir: str, store: TableStore | None = None,

@@ -145,3 +145,20 @@ def test_tuned_file_forecasts_of_constant_short_and_seasonal_series(spark, tmp_p
     assert [str(day.ds) for day in got["swing"].forecast] == [f"2023-12-{d}" for d in range(16, 23)]
     assert all(40 < day.yhat < 160 for day in got["swing"].forecast) and got["swing"].mae <= got["swing"].rmse
     assert got["short"].forecast is None and got["short"].rmse is None
+
+
+def test_thresholds_follow_how_far_ordinary_prices_jump(spark):
+    # made-up prices: one commodity within a narrow band, one with rare high prices that moderators approved, one hardly known
+    steady = [100 + i % 11 for i in range(1100)]
+    jumpy = [100 + i % 11 + (150 if i % 100 == 0 else 0) for i in range(1100)]
+    rows = [(item, float(p), "APPROVED") for item, prices in ((1, steady), (2, jumpy), (3, [5, 6, 7])) for p in prices] + [(1, 1e9, "FLAGGED")]
+    entries = spark.createDataFrame(rows, "item_id long, price double, status string")
+    items = spark.createDataFrame([(1, "steady"), (2, "jumpy"), (3, "new")], "id long, name string")
+    found = {r.item_name: r.threshold for r in M.adaptive_thresholds(entries, items).collect()}
+    assert found["steady"] < 2 and found["jumpy"] > 8 and 2.9 < found["new"] < 3
+
+
+def test_adaptive_verdicts_use_the_threshold_of_their_item(spark, sf0001):
+    rows = M.flag_submission_adaptive(spark, sf0001).where("prior_n >= 2 AND prior_std > 0 AND price IS NOT NULL AND NOT isnan(price)").collect()
+    assert len({r.threshold for r in rows}) > 5
+    assert all((r.status == "FLAGGED") == (abs(r.price - r.prior_mean) / r.prior_std > r.threshold) for r in rows if math.isfinite(r.price))
