@@ -31,6 +31,16 @@ def forecast_response(forecasts: DataFrame) -> DataFrame:
     return per.select(*SERIES, S.advice(first, last).alias("advice"), days.alias("forecast"))
 
 
+def price_chart(daily: DataFrame, forecasts: DataFrame) -> DataFrame:
+    """Daily prices joined with each series' newest forecast run; days with only one of them stay."""
+    values = ["predicted_price", "yhat_lower", "yhat_upper"]
+    newest = forecasts.groupBy(*SERIES).agg(F.max("created_at").alias("created_at"))
+    run = forecasts.join(newest, [*SERIES, "created_at"]).groupBy(*SERIES, F.to_date("target_date").alias("day")).agg(
+        F.max_by(F.struct(*values), F.struct("target_date", "id")).alias("forecast"))
+    prices = daily.select(*SERIES, F.col("ds").alias("day"), F.col("y").alias("price"))
+    return prices.join(run, [*SERIES, "day"], "full").select(*SERIES, "day", "price", *[f"forecast.{v}" for v in values])
+
+
 def refresh_due(forecasts: DataFrame, entries: DataFrame, markets: DataFrame, every: int = 50) -> DataFrame:
     """Keys whose item received at least ``every`` entries in their district since the last forecast."""
     keys = forecasts.groupBy(*SERIES).agg(F.max("created_at").alias("last_created_at"))

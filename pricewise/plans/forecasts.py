@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from pricewise.operators import forecasts_table as FT
 from pricewise.operators import forecast_linear as L
@@ -56,6 +57,29 @@ def replace_forecasts(spark: SparkSession, tables_dir: str, run_ts: dt.datetime
     return t.forecasts if new_rows.isEmpty() else new_rows
 
 
+def price_chart(spark: SparkSession, tables_dir: str, item_id: int | None = None, district: str | None = None) -> DataFrame:
+    """Daily prices so far and the newest stored forecast, per item, district and day; for one item or district, or for all.
+
+    A request reads the history and forecasts of its item and district only.
+    """
+    t = Tables(spark, tables_dir)
+    entries, markets, forecasts = t.price_entries, t.markets, t.forecasts
+    if item_id is not None:
+        entries, forecasts = entries.where(F.col("item_id") == item_id), forecasts.where(F.col("item_id") == item_id)
+    if district is not None:
+        markets, forecasts = markets.where(F.col("district") == district), forecasts.where(F.col("district") == district)
+    return FT.price_chart(H.daily_median(H.located_history(entries, markets)), forecasts)
+
+
+PRICE_CHART_SQL = """
+WITH f AS (SELECT *, target_date::DATE AS day FROM forecasts
+           QUALIFY created_at = max(created_at) OVER (PARTITION BY item_id, district)),
+g AS (SELECT * FROM f QUALIFY row_number() OVER (PARTITION BY item_id, district, day ORDER BY target_date DESC, id DESC) = 1),
+p AS (SELECT e.item_id, m.district, e.timestamp::DATE AS day, median(e.price) AS price FROM price_entries e JOIN markets m ON e.location_id = m.id
+      WHERE e.status = 'APPROVED' AND e.timestamp IS NOT NULL AND isfinite(e.price) AND e.price > 0 AND m.district IS NOT NULL GROUP BY ALL)
+SELECT item_id, district, day, p.price, g.predicted_price, g.yhat_lower, g.yhat_upper FROM p FULL JOIN g USING (item_id, district, day)
+"""
+
 FORECAST_RESPONSE_SQL = """
 SELECT item_id, district,
        CASE WHEN arg_max(predicted_price, (target_date, id)) > arg_min(predicted_price, (target_date, id))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricewise.functions import scalars as S
-from pricewise.operators import merge
+from pricewise.operators import merge, recheck
 from pricewise.plans.mutations import source_tables
 from pricewise.session import cut_lineage
 from pricewise.sources.store import TableStore
@@ -31,6 +31,18 @@ def merge_duplicates(spark: SparkSession, tables_dir: str, store: TableStore | N
     return report
 
 
+def recheck_history(spark: SparkSession, tables_dir: str, store: TableStore | None = None) -> DataFrame:
+    """Approved entries that the submission check would not have let pass; a store also marks them FLAGGED."""
+    t = source_tables(spark, tables_dir, store)
+    flagged = recheck.recheck_history(t.price_entries)
+    if store is not None:
+        flagged = cut_lineage(flagged)
+        marked = t.price_entries.join(flagged.select("id", "round"), "id", "left").withColumn(
+            "status", F.when(F.col("round").isNotNull(), "FLAGGED").otherwise(F.col("status")))
+        store.replace("price_entries", marked.select(*t.price_entries.columns))
+    return flagged
+
+
 def typed_entries(export: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Price entries from a table of texts with the columns of ``price_entries``, and the rows that cannot be read.
 

@@ -41,3 +41,17 @@ def test_empty_run_keeps_old_table(spark, sf0001):
                                       "predicted_price double, yhat_lower double, yhat_upper double, trend string")
     assert not P.publish_forecasts(store, FT.as_forecast_rows(empty, dt.datetime(2026, 1, 1)))
     assert sorted(store.read("forecasts").collect()) == old
+
+
+@pytest.mark.parametrize("which", ["sf001", "odd"])
+def test_price_chart_matches_sql(spark, request, which):
+    tables_dir = request.getfixturevalue(which)
+    assert_same(P.price_chart(spark, tables_dir), P.PRICE_CHART_SQL, tables_dir)
+
+
+def test_price_chart_of_one_series(spark, sf0001):
+    whole = [tuple(r) for r in P.price_chart(spark, sf0001).collect()]
+    item, district = next(r[:2] for r in whole if r[4] is not None)
+    assert sorted(map(str, P.price_chart(spark, sf0001, item, district).collect())) == sorted(
+        str(r) for r in P.price_chart(spark, sf0001).where((F.col("item_id") == item) & (F.col("district") == district)).collect())
+    assert P.price_chart(spark, sf0001, 0).count() == P.price_chart(spark, sf0001, None, "").count() == 0

@@ -1,10 +1,12 @@
 import datetime as dt
+import math
+import statistics
 import tempfile
 
 import pytest
 from pyspark.sql import functions as F
 
-from oracle import assert_same
+from oracle import assert_same, duck
 from pricewise.functions import scalars as S
 from pricewise.plans import repair as P
 from pricewise.sources.store import TableStore
@@ -83,3 +85,33 @@ def test_search_text_with_a_backslash(spark):
     names = spark.createDataFrame([("a\\b",), ("ab",), ("aXb",)], "name string")
     assert [r.name for r in names.where(S.contains_ci("name", "A\\B")).collect()] == ["a\\b"]
     assert names.where(S.contains_ci("name", "a_b")).count() == 2
+
+
+def replay_rounds(tables_dir):
+    """Flag round by round over plain lists of prices."""
+    left, out = {}, {}
+    for i, item, price in duck(tables_dir).execute("SELECT id, item_id, price FROM price_entries WHERE status = 'APPROVED'").fetchall():
+        if price is None or not math.isfinite(price):
+            out[i] = 1
+        else:
+            left.setdefault(item, {})[i] = price
+    for prices in left.values():
+        turn, far = 0, True
+        while far:
+            turn += 1
+            mean, std = statistics.fmean(prices.values()), statistics.pstdev(prices.values())
+            far = [i for i, p in prices.items() if std > 0 and abs(p - mean) / std - 3 > 1e-9]
+            for i in far:
+                out[i] = turn
+                del prices[i]
+    return out
+
+
+@pytest.mark.parametrize("which", ["sf0001", "odd"])
+def test_rechecked_history_equals_a_replay(spark, request, which):
+    tables_dir = request.getfixturevalue(which)
+    store = TableStore(spark, tempfile.mkdtemp(prefix="pricewise-store-"), seed_dir=tables_dir)
+    found = {r.id: r.round for r in P.recheck_history(spark, tables_dir, store).collect()}
+    assert found == replay_rounds(tables_dir) and max(found.values()) > 1
+    assert {r.id for r in store.read("price_entries").where("status = 'FLAGGED'").collect()} >= found.keys()
+    assert P.recheck_history(spark, tables_dir, store).count() == 0
