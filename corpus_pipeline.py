@@ -33,10 +33,10 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """All documents, without the passages that already stand in an earlier one; other texts stay as they are."""
-    cut = (substring_dedup.remove_repeated_passages(docs).where("n_removed > 0").select("doc_id", "kept_text")
-           .dropDuplicates(["doc_id"]).withColumnRenamed("kept_text", "text_without_repeats"))
-    joined = docs.join(cut, "doc_id", "left").withColumn("text", F.coalesce("text_without_repeats", "text"))
-    return _measured(joined.select(*docs.columns))
+    cut = substring_dedup.remove_repeated_passages(docs).where("n_removed > 0").select("doc_id", "kept_text").dropDuplicates(["doc_id"])
+    joined = docs.select("doc_id", F.struct(*docs.columns).alias("own")).join(cut, "doc_id", "left")
+    text = F.coalesce("kept_text", "own.text").alias("text")
+    return _measured(joined.select(*[text if name == "text" else F.col(f"own.`{name}`") for name in docs.columns]))
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
