@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from pricewise.operators import history as H
+from pricewise.operators import official
 from pricewise.operators import price_index as PI
 from pricewise.sources.tables import Tables
 
@@ -132,6 +133,30 @@ def price_index(spark: SparkSession, tables_dir: str) -> DataFrame:
     return PI.chained_index(PI.monthly_medians(t.price_entries, t.markets))
 
 
+def district_price_levels(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How dear each district is in each year, compared over the commodities that districts share."""
+    return PI.district_levels(PI.yearly_medians(*_em(spark, tables_dir)))
+
+
+def compare_official_prices(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every price reported by users next to the latest official price of that commodity and district."""
+    t = Tables(spark, tables_dir)
+    return official.compare_official_prices(t.price_entries, t.markets, t.accounts)
+
+
+OFFICIAL_COMPARISON_SQL = """
+WITH e AS (SELECT e.*, m.district, e.user_id IN (SELECT id FROM accounts WHERE role = 'bot') AS fed
+           FROM price_entries e LEFT JOIN markets m ON m.id = e.location_id WHERE e.timestamp IS NOT NULL),
+o AS (SELECT item_id, district, timestamp, max(id) AS official_id, arg_max(price, id) AS official_price FROM e
+      WHERE fed AND status = 'APPROVED' AND isfinite(price) AND price > 0 GROUP BY ALL)
+SELECT r.id, r.item_id, r.district, r.status, r.price, official_id, official_price,
+       CAST(floor(epoch_us(r.timestamp - o.timestamp) / 86400000000) AS INT) AS age_days,
+       CASE WHEN isfinite(r.price) THEN r.price / official_price END AS ratio
+FROM (SELECT * FROM e WHERE fed IS NOT TRUE AND role = 'user') r
+ASOF LEFT JOIN o ON r.item_id = o.item_id AND r.district = o.district AND r.timestamp >= o.timestamp
+"""
+
+
 MONTHLY_PRICE_INDEX_SQL = """
 WITH p AS (SELECT m.state, e.item_id, date_trunc('month', e.timestamp)::DATE AS month, median(e.price) AS p
            FROM price_entries e JOIN markets m ON e.location_id = m.id
