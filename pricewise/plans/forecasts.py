@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pricewise.operators import forecasts_table as FT
 from pricewise.operators import forecast_linear as L
 from pricewise.operators import history as H
+from pricewise.operators import market_forecast as MF
 from pricewise.session import cut_lineage
 from pricewise.sources.store import TableStore
 from pricewise.sources.tables import Tables
@@ -71,6 +72,12 @@ def price_chart(spark: SparkSession, tables_dir: str, item_id: int | None = None
     return FT.price_chart(H.daily_median(H.located_history(entries, markets)), forecasts)
 
 
+def forecast_markets(spark: SparkSession, tables_dir: str, as_of: dt.datetime | None = None) -> DataFrame:
+    """Seven days for every commodity at every market that ever had a price of it, learned from all markets together."""
+    t = Tables(spark, tables_dir)
+    return MF.forecast_markets(MF.usable_prices(t.price_entries, t.markets), as_of)
+
+
 PRICE_CHART_SQL = """
 WITH f AS (SELECT *, target_date::DATE AS day FROM forecasts
            QUALIFY created_at = max(created_at) OVER (PARTITION BY item_id, district)),
