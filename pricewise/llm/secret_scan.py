@@ -33,19 +33,23 @@ MASK = "[secret]"
 
 
 def labelled_strings(docs: DataFrame, sample_rows: int = SAMPLE_ROWS) -> DataFrame:
-    """Training strings ``(value, secret)``: digests in two alphabets, and identifiers made of the words of some texts.
+    """Training strings ``(value, secret)``: digests in two alphabets, and ordinary strings made of the words of some texts.
 
+    The ordinary ones are identifiers in several spellings, with and without numbers, and paths and names that hold dates.
     ``sample_rows`` bounds the documents and the digests that are used.
     """
     digest = F.sha2(F.col("id").cast("string"), 256)
     drawn = docs.sparkSession.range(sample_rows).select(F.explode(F.array(
         digest, F.rtrim(F.base64(F.unhex(digest)), F.lit("=")))).alias("value"), F.lit(True).alias("secret"))
-    word = F.regexp_replace("word", "[^A-Za-z]", "")
-    words = (docs.limit(sample_rows).select(F.posexplode(F.split("text", "\\s+")).alias("at", "word")).select("at", word.alias("word"))
-             .where("length(word) > 2"))
-    named = words.select(F.when(F.col("at") % 3 == 0, F.concat("word", F.lit("_"), "word"))
-                         .when(F.col("at") % 3 == 1, F.concat("word", F.initcap("word"))).otherwise(F.col("word")).alias("value"),
-                         F.lit(False).alias("secret"))
+    letters = F.transform(F.split("text", "\\s+"), lambda word: F.regexp_replace(word, "[^A-Za-z]", ""))
+    words = docs.limit(sample_rows).select(F.filter(letters, lambda word: F.length(word) > 2).alias("words"))
+    pairs = words.select("words", F.posexplode("words").alias("at", "a")).select("at", "a", F.coalesce(F.get("words", F.col("at") + 1), "a").alias("b"))
+    number, year = F.pmod(F.hash("a", "at"), F.lit(1000)), 1990 + F.pmod(F.hash("b", "at"), F.lit(50))
+    day = F.format_string("%d-%02d-%02d", year, 1 + number % 12, 1 + number % 28)
+    forms = [F.concat_ws("_", "a", "b"), F.concat("a", F.initcap("b")), F.col("a"), F.concat_ws("-", "a", "b", number),
+             F.concat(F.lit("/"), F.concat_ws("/", "a", "b", year, number)), F.concat_ws("_", "a", day), F.concat(F.initcap("a"), number, F.initcap("b")),
+             F.concat_ws("/", F.translate(day, "-", "/"), F.concat_ws("-", "b", "a")), F.concat_ws("_", F.upper("a"), F.upper("b"), number % 10)]
+    named = pairs.select(F.get(F.array(*forms), F.col("at") % len(forms)).alias("value"), F.lit(False).alias("secret"))
     return drawn.unionByName(named)
 
 
