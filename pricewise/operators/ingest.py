@@ -3,7 +3,8 @@
 All steps are joins and aggregations: rows already stored are removed with a
 null-safe anti-join on the six key columns (a shuffle join, the stored side
 grows with the data), and new commodities, markets and stewards are found
-among the *distinct* keys only.
+among the *distinct* keys only.  Parsed rows and new rows are each computed once
+and kept, since reports, entries, catalogue rows and rejects all need them.
 """
 
 from __future__ import annotations
@@ -15,6 +16,7 @@ from pyspark.sql import functions as F
 
 from pricewise.functions import scalars as S
 from pricewise.operators import mutate as M
+from pricewise.session import cut_lineage
 
 ENTRY_KEY = ["item_name", "market", "district", "state", "timestamp", "price"]
 
@@ -81,7 +83,7 @@ def ingest_gov(feed: DataFrame, commodities: DataFrame, markets: DataFrame, acco
     without a usable date are compared on their other key columns only, so a
     re-run with a later ``as_of`` does not load them twice.
     """
-    parsed = parse_gov(feed, as_of)
+    parsed = cut_lineage(parse_gov(feed, as_of))
     rejects = parsed.filter(F.col("reject_reason").isNotNull()).select(
         "item_name", "market", "district", "state", "raw_price", "timestamp", "reject_reason")
     ok = parsed.filter(F.col("reject_reason").isNull())
@@ -97,6 +99,7 @@ def ingest_gov(feed: DataFrame, commodities: DataFrame, markets: DataFrame, acco
         undated = ok.filter(~F.col("dated")).select(*ENTRY_KEY).dropDuplicates(UNDATED_KEY)
         undated = _null_safe_anti(undated, undated_seen.select(*UNDATED_KEY), UNDATED_KEY)
         fresh = dated.unionByName(undated)
+    fresh = cut_lineage(fresh)
     out = fresh.select(*ENTRY_KEY, bot_id.alias("user_id"), F.lit("user").alias("role"),
                        F.lit("APPROVED").alias("status"), F.lit(100).alias("votes"),
                        F.lit(0).alias("distance_miles"))
@@ -129,13 +132,13 @@ def parse_wfp(feed: DataFrame, as_of: dt.datetime | None = None) -> DataFrame:
 def ingest_wfp(feed: DataFrame, commodities: DataFrame, markets: DataFrame, accounts: DataFrame,
                entries: DataFrame, as_of: dt.datetime | None = None):
     """Market-monitor export -> (entry rows, new commodities, new markets, new stewards, rejects, maps)."""
-    parsed = parse_wfp(feed, as_of)
+    parsed = cut_lineage(parse_wfp(feed, as_of))
     rejects = parsed.filter(F.col("reject_reason").isNotNull()).select(
         "item_name", "market", "district", "state", "raw_price", "timestamp", "reject_reason")
     ok = parsed.filter(F.col("reject_reason").isNull())
     units = ok.groupBy("item_name").agg(F.min("unit").alias("unit"))
     kept = ok.select(*ENTRY_KEY).dropDuplicates(ENTRY_KEY)
-    fresh = _null_safe_anti(kept, stored_keys(entries, commodities, markets, kept), ENTRY_KEY)
+    fresh = cut_lineage(_null_safe_anti(kept, stored_keys(entries, commodities, markets, kept), ENTRY_KEY))
     out = fresh.select(*ENTRY_KEY, S.steward_email("district").alias("steward_email"),
                        F.lit("admin").alias("role"), F.lit("APPROVED").alias("status"), F.lit(100).alias("votes"))
     item_map, new_items = M.resolve_items(fresh.select("item_name"), commodities)

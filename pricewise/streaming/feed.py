@@ -37,24 +37,17 @@ def feed_loader(store: TableStore, checkpoint: str):
         as_of = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None, microsecond=0)
         before = {n: store.read(n, before_segment=seg, writer=checkpoint)
                   for n in ["commodities", "markets", "accounts", "price_entries", "feed_undated_keys"]}
-        rows = batch.persist()
-        try:
-            out, new_items, new_markets, rejects, item_map, market_map = I.ingest_gov(
-                rows, before["commodities"], before["markets"], before["accounts"], before["price_entries"],
-                as_of, undated_seen=before["feed_undated_keys"])
-            out = out.persist()
-            entries = I.entry_rows(out, item_map, market_map, F.col("user_id"), F.col("role"),
-                                   before["price_entries"])
-            undated = out.filter(F.col("timestamp") == F.lit(as_of)).select(*I.UNDATED_KEY)
-            store.append("commodities", new_items, segment=seg, writer=checkpoint)
-            store.append("markets", new_markets, segment=seg, writer=checkpoint)
-            store.append("price_entries", entries, segment=seg, writer=checkpoint)
-            store.append("feed_undated_keys", undated, segment=seg, writer=checkpoint)
-            store.append("feed_rejects", rejects, segment=seg, writer=checkpoint)
-            store.append("feed_stream_report", out, segment=seg, writer=checkpoint)
-            out.unpersist()
-        finally:
-            rows.unpersist()
+        out, new_items, new_markets, rejects, item_map, market_map = I.ingest_gov(
+            batch, before["commodities"], before["markets"], before["accounts"], before["price_entries"],
+            as_of, undated_seen=before["feed_undated_keys"])
+        entries = I.entry_rows(out, item_map, market_map, F.col("user_id"), F.col("role"), before["price_entries"])
+        undated = out.filter(F.col("timestamp") == F.lit(as_of)).select(*I.UNDATED_KEY)
+        store.append("commodities", new_items, segment=seg, writer=checkpoint)
+        store.append("markets", new_markets, segment=seg, writer=checkpoint)
+        store.append("price_entries", entries, segment=seg, writer=checkpoint)
+        store.append("feed_undated_keys", undated, segment=seg, writer=checkpoint)
+        store.append("feed_rejects", rejects, segment=seg, writer=checkpoint)
+        store.append("feed_stream_report", out, segment=seg, writer=checkpoint)
 
     return load
 

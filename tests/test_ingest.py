@@ -49,6 +49,26 @@ def test_gov_feed_rules(spark):
     assert [(r.name, r.district) for r in new_markets.collect()] == [("Main", "Jorhat")]
 
 
+def test_stream_parses_each_feed_row_once(spark, sf0001, monkeypatch):
+    from pricewise.operators import ingest as I
+    from pricewise.streaming.feed import feed_loader
+    store = TableStore(spark, tempfile.mkdtemp(prefix="pricewise-store-"), seed_dir=sf0001)
+    parse, parsed = I.parse_gov, spark.sparkContext.accumulator(0)
+
+    def counted(market):
+        parsed.add(1)
+        return market
+
+    monkeypatch.setattr(I, "parse_gov", lambda feed, as_of: parse(feed, as_of).withColumn("market", F.udf(counted)("market")))
+    # made-up feed rows for the test
+    feed = spark.createDataFrame([("Assam", "Kamrup", f"Made-up market {i}", "Rice", "05/03/2024", "42.5") for i in range(20)],
+                                 "State string, District string, Market string, Commodity string, Arrival_Date string, "
+                                 "Modal_x0020_Price string")
+    feed_loader(store, "made-up stream")(feed, 0)
+    assert store.read("feed_stream_report").count() == 20
+    assert parsed.value == 20
+
+
 def test_gov_feed_second_load_adds_nothing(spark, sf0001):
     store = TableStore(spark, tempfile.mkdtemp(prefix="pricewise-store-"), seed_dir=sf0001)
     first = P.ingest_gov_feed(spark, sf0001, AS_OF, store).count()
