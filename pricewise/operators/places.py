@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pricewise.operators.numbering import number_rows
+from pricewise.session import cut_lineage
 
 PLACE = ["market", "district", "state"]
 
@@ -37,7 +38,7 @@ def match_submitted(uses: DataFrame, markets: DataFrame) -> tuple[DataFrame, Dat
     the created places.
     """
     given = uses.groupBy(*PLACE).agg(F.min("used").alias("used"))
-    given = given.select("*", *[F.when(F.col(c) != "", F.col(c)).alias(f"_{c}") for c in ("district", "state")])
+    given = cut_lineage(given.select("*", *[F.when(F.col(c) != "", F.col(c)).alias(f"_{c}") for c in ("district", "state")]))
     stored = markets.select(F.col("id").alias("location_id"), F.col("name").alias("market"), F.col("district").alias("_district"),
                             F.col("state").alias("_state"))
 
@@ -51,7 +52,7 @@ def match_submitted(uses: DataFrame, markets: DataFrame) -> tuple[DataFrame, Dat
         return reduce(DataFrame.unionByName, parts)
 
     named = stored.withColumn("row", F.struct("location_id", "market", F.col("_district").alias("district"), F.col("_state").alias("state")))
-    first = patterns(given, named, "row")
+    first = cut_lineage(patterns(given, named, "row"))
     known = first.where("best is not null").select(*PLACE, F.col("best").alias("at"))
     # Of the places that agree with one that no stored market has, the one used first always creates its market.
     unknown = first.where("best is null").drop("best")

@@ -155,6 +155,18 @@ def test_submission_judging_vectors(spark):
     assert got == ["APPROVED", "APPROVED", "FLAGGED", "APPROVED"]
 
 
+def test_only_what_verdicts_depend_on_goes_through_python(spark):
+    from pricewise.operators import submissions as SUB
+    # Python workers take no calendar intervals, so the column shows whether they get whole submissions; made-up prices
+    subs = spark.createDataFrame([(1, "tea", 10.0, dt.datetime(2025, 10, 1)), (2, "tea", float("nan"), dt.datetime(2025, 10, 2))],
+                                 "submission_id long, item_name string, price double, ts timestamp_ntz")
+    base = spark.createDataFrame([], "item_name string, b_n long, b_sum double, b_mean double, b_m2 double, "
+                                     "b_min double, b_max double")
+    judged = SUB.judge_submissions(SUB.prepare_submissions(subs).withColumn("age", F.make_interval(days=F.lit(3))), base)
+    got = judged.select("submission_id", "status", F.isnan("price"), F.col("age").cast("string")).orderBy("submission_id").collect()
+    assert [tuple(r) for r in got] == [(1, "APPROVED", False, "3 days"), (2, "FLAGGED", True, "3 days")]
+
+
 def test_cluster_without_shared_folder_is_an_error():
     from unittest.mock import MagicMock
 
