@@ -46,3 +46,13 @@ def test_approx_median_rank_within_tolerance(spark, odd):
                        | (F.col("hit") == 0))
     assert bad.count() == 0
     assert approx.count() == P.daily_median(spark, odd).count()
+
+
+def test_cleaning_of_chosen_series_only(spark, sf0001):
+    from pricewise.operators import history as H
+    from pricewise.sources.tables import Tables
+    t = Tables(spark, sf0001)
+    whole = H.clean_history(t.price_entries, t.markets)
+    chosen = whole.select("item_id", "district").distinct().where("item_id % 3 = 1")
+    part = H.clean_history(t.price_entries, t.markets, series=chosen).collect()
+    assert part and sorted(part) == sorted(whole.where("item_id % 3 = 1").collect())
