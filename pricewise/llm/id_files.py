@@ -21,6 +21,8 @@ from pricewise.llm.token_ids import document_ids, text_slices
 from pricewise.session import scratch_path, ship_package
 
 END_OF_DOCUMENT = 2
+#: Text bytes that are encoded at a time; a word is looked up once in them.
+TEXT_BYTES = 20_000_000
 BLOCK_SCHEMA = pa.schema([
     ("shard", pa.int32()), ("first", pa.int64()), ("n_ids", pa.int64()), ("doc_ids", pa.list_(pa.int64())),
     ("doc_starts", pa.list_(pa.int64())), ("doc_sizes", pa.list_(pa.int64())), ("block", pa.binary())])
@@ -75,7 +77,7 @@ def _blocks(tokenizer_file: str, end_id: int):
             return out
 
         for batch in batches:
-            for at, texts in text_slices(batch.column("text")):
+            for at, texts in text_slices(batch.column("text"), TEXT_BYTES):
                 new, bounds = document_ids(texts, tokenizer_file, end_id)
                 ids.append(new)
                 docs.append(np.array(batch.column("doc_id").slice(at, len(texts)).to_pylist(), dtype=object))

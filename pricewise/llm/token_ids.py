@@ -18,6 +18,8 @@ import pyarrow.compute as pc
 SLICE_BYTES = 8_000_000
 #: Words of letters that are given to the tokenizer as one text.
 JOINED_WORDS = 64
+#: Words whose ids an encoder remembers; with more, it keeps those of the current texts only.
+REMEMBERED_WORDS = 500_000
 #: Words that can be cut before they are normalised: Latin characters that stay one character each, no apostrophe.
 SIMPLE_WORD = r"^[\x00-\x26\x28-\x7F\x{C0}-\x{12F}\x{131}-\x{24F}]*$"
 #: What the tokenizer sets apart from runs of letters.
@@ -44,6 +46,8 @@ class WordEncoder:
         vocabulary = self.full.get_vocab()
         self.ends_word = np.zeros(max(vocabulary.values()) + 1, dtype=bool)
         self.ends_word[[code for token, code in vocabulary.items() if token.endswith("</w>")]] = True
+        self.known = pa.array([], pa.large_string())
+        self.known_ids, self.known_lengths = np.zeros(0, np.uint32), np.zeros(0, np.int64)
 
     def each(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
         codes = [code.ids for code in self.full.encode_batch_fast(words, add_special_tokens=False)]
@@ -63,7 +67,21 @@ class WordEncoder:
         return np.concatenate(ids), np.concatenate(lengths)
 
     def words(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """Distinct words, ASCII letters in lower case."""
+        """Distinct words, ASCII letters in lower case; only those that are not remembered go through the tokenizer."""
+        at = pc.index_in(words, value_set=self.known)
+        missing = at.is_null()
+        new = words.filter(missing)
+        ids, lengths = self.new_words(new)
+        order = at.fill_null(0).to_numpy().astype(np.int64)
+        order[missing.to_numpy(zero_copy_only=False)] = len(self.known) + np.arange(len(new))
+        self.known = pa.concat_arrays([self.known, new])
+        self.known_ids, self.known_lengths = np.concatenate([self.known_ids, ids]), np.concatenate([self.known_lengths, lengths])
+        ids, lengths = _reordered(self.known_ids, self.known_lengths, order)
+        if len(self.known) > REMEMBERED_WORDS:
+            self.known, self.known_ids, self.known_lengths = words, ids, lengths
+        return ids, lengths
+
+    def new_words(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         alone = pc.utf8_is_alpha(words)
         kinds = [(pc.and_(alone, pc.string_is_ascii(words)), functools.partial(self.letters, self.plain)),
                  (pc.and_not(alone, pc.string_is_ascii(words)), functools.partial(self.letters, self.full)),

@@ -8,7 +8,7 @@ import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
-from pricewise.llm import id_coder, id_files
+from pricewise.llm import id_coder, id_files, token_ids
 from pricewise.llm.token_ids import document_ids, text_slices
 
 TOKENIZER_FILE = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
@@ -36,6 +36,23 @@ def test_ids_equal_those_of_the_tokenizer(tokenizer):
             assert ids[bounds[i]:bounds[i + 1]].tolist() == [*tokenizer.encode(text or "", add_special_tokens=False).ids, 7], (at, text)
 
 
+def test_words_of_earlier_texts_are_not_encoded_again(monkeypatch):
+    encoder, words = token_ids.WordEncoder(TOKENIZER_FILE), pa.array(["plain", "été", "3", "words", ",!"], pa.large_string())
+    first = [x.tolist() for x in encoder.words(words)]
+    for name in ("each", "letters"):
+        own = getattr(encoder, name)
+        monkeypatch.setattr(encoder, name, lambda *args, own=own: seen.extend(args[-1]) or own(*args))
+    seen = []
+    assert [x.tolist() for x in encoder.words(words)] == first
+    assert seen == []
+    monkeypatch.setattr(token_ids, "REMEMBERED_WORDS", 6)
+    more = pa.array(["words", "new", "plain", "newer"], pa.large_string())
+    for _ in range(2):  # now only the words of the last call are remembered
+        ids, lengths = encoder.words(more)
+        assert [x.tolist() for x in np.split(ids, np.cumsum(lengths)[:-1])] == [encoder.each([w])[0].tolist() for w in more.to_pylist()]
+    assert encoder.known.to_pylist() == more.to_pylist()
+
+
 @pytest.mark.parametrize("lengths", [[1], [2, 1, 1], [63, 64, 65, 193, 4096, 4096, 700]])
 @pytest.mark.parametrize("largest", [1, 2, 300, 50_000, 2 ** 32])
 def test_coded_blocks_give_their_ids_again(lengths, largest):
@@ -45,6 +62,11 @@ def test_coded_blocks_give_their_ids_again(lengths, largest):
     assert all(np.array_equal(id_coder.decode([a])[0], b) for a, b in zip(coded, blocks))  # each one alone
 
 
+def test_coded_blocks_keep_their_format():
+    ids = (np.arange(3000, dtype=np.uint32) ** 2 % 997 * 50) // (1 + np.arange(3000, dtype=np.uint32) % 3)
+    assert [zlib.crc32(block) for block in id_coder.encode([ids, ids[:70], ids[:1]])] == [25154794, 2122969716, 1433482640]
+
+
 def test_predictions_shorten_repeated_and_skewed_ids():
     def size(ids):
         return 8 * len(id_coder.encode([ids.astype(np.uint32)])[0]) / len(ids)
